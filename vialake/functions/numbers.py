@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 # optional exponent.  Nothing else: no hex, no type suffix, no words.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# White space removed around a field: Java's \s set (space, tab, newline,
-# vertical tab, form feed, carriage return).
-_EDGE_WHITE_SPACE = r"^\s+|\s+$"
+# White space removed around a field: space, tab, newline, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def strip_white_space(col: Column | str) -> Column:
     """Remove leading and trailing white space, keeping inner text as is."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WHITE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_plain_number(col: Column | str) -> Column:

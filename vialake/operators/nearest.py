@@ -15,8 +15,9 @@ centre never loses the true nearest place.  Cells start at ``cell_deg``
 degrees within one ring of some place; a cell with more than
 ``max_candidates`` candidates is split in four, up to ``max_level`` times,
 and a child's candidates are filtered from its parent's inside the row.
-Points in no indexed cell are compared with every usable place, since there
-is no maximum radius.
+Points in no indexed cell (there is no maximum radius) are compared with
+the candidates of the cells on the border of the indexed region, which
+contain every place that can be nearest to such a point.
 
 Ranking.  Candidates are ranked by the squared chord between unit vectors,
 which is monotone in great-circle distance, equals four times the haversine
@@ -50,14 +51,20 @@ _EPS_KM = 1e-6
 class GridSpec:
     """Grid parameters: level-0 cell size in degrees (a power of two), refinement."""
 
-    cell_deg: float = 0.5
-    max_level: int = 4
+    cell_deg: float = 0.125
+    max_level: int = 2
     max_candidates: int = 16
     #: Allowed error for an approximate index: the chosen place may be up
     #: to ``d * (1 + rel_tol) + abs_tol_km`` away, ``d`` the true distance.
     rel_tol: float = 0.0
     abs_tol_km: float = 0.0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_level < 16:
+            raise ValueError("max_level must be between 0 and 15")
+        if math.log2(self.cell_deg) != round(math.log2(self.cell_deg)):
+            raise ValueError("cell_deg must be a power of two")
+
     def size(self, level: int) -> float:
         return self.cell_deg / (2**level)
 
@@ -147,8 +154,36 @@ def _prune(rows: DataFrame, g: float, spec: GridSpec, leaf: bool) -> DataFrame:
     return kept.withColumn("n", F.count(F.lit(1)).over(cell))
 
 
-def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> DataFrame:
-    """Leaf cells ``(level, cell, cands)`` over usable places.
+def _boundary_candidates(level0: DataFrame, nlat: int, nlon: int) -> DataFrame:
+    """Places that can be nearest to a point outside every level-0 cell.
+
+    The great-circle arc from such a point to its nearest place stays in
+    that place's (convex) Voronoi cell and enters the covered region through
+    a covered cell with an uncovered neighbour; the place is nearest to that
+    entry point, so it is among the cell's candidates.  Cells of the polar
+    rows touch every cell of their row at the pole and count as boundary.
+    """
+    covered = level0.select("ci", "cj").distinct()
+    ring = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    around = (
+        covered.withColumn("di", F.explode(ring))
+        .withColumn("dj", F.explode(ring))
+        .where((F.col("di") != 0) | (F.col("dj") != 0))
+        .select("ci", "cj", (F.col("ci") + F.col("di")).alias("ni"), F.pmod(F.col("cj") + F.col("dj"), F.lit(nlon)).alias("nj"))
+        .where((F.col("ni") >= 0) & (F.col("ni") < nlat))
+    )
+    present = covered.select(F.col("ci").alias("ni"), F.col("cj").alias("nj"))
+    open_side = around.join(present, ["ni", "nj"], "left_anti").select("ci", "cj")
+    polar = covered.where((F.col("ci") == 0) | (F.col("ci") == nlat - 1))
+    edge = open_side.unionByName(polar).distinct()
+    return level0.join(edge, ["ci", "cj"], "left_semi").select("locality_id", "x", "y", "z").distinct()
+
+
+def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> tuple[DataFrame, DataFrame]:
+    """Leaf cells ``(level, cell, cands)`` over usable places, and the fallback candidates.
+
+    The fallback (one row ``(leaf, cands)``, leaf ``-1``) holds every place
+    that can be nearest to a point in no cell.
 
     ``cands`` is an array of ``(locality_id, x, y, z)`` sorted by id.  The
     build is distributed and works on one row per (cell, candidate): places
@@ -210,6 +245,8 @@ def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> DataFram
         g = spec.size(lv)
         last = lv == spec.max_level
         pruned = _prune(rows, g, spec, leaf=False).persist()
+        if lv == 0:
+            fallback = _boundary_candidates(pruned, nlat, nlon)
         done = pruned if last else pruned.where(F.col("n") <= spec.max_candidates)
         if spec.rel_tol > 0 or spec.abs_tol_km > 0:
             done = _prune(done.drop("n"), g, spec, leaf=True)
@@ -236,51 +273,114 @@ def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> DataFram
     out = leaves[0]
     for extra in leaves[1:]:
         out = out.unionByName(extra)
-    return out
+    return out, _candidate_list(fallback, FALLBACK_LEAF)
+
+
+#: Leaf id of the candidate list used for points in no cell.
+FALLBACK_LEAF = -1
+
+
+def _leaf_id(cell: Column, level: Column) -> Column:
+    """A leaf's id, unique across levels (levels stay below 16)."""
+    return cell * F.lit(16) + level.cast("bigint")
+
+
+def _candidate_list(candidates: DataFrame, leaf: int) -> DataFrame:
+    """One row ``(leaf, cands)`` holding ``candidates`` sorted by id."""
+    return candidates.agg(
+        F.array_sort(F.collect_list(F.struct("locality_id", "x", "y", "z"))).alias("cands")
+    ).select(F.lit(leaf).cast("bigint").alias("leaf"), "cands")
 
 
 @dataclass
 class LocalityIndex:
-    """Usable places plus their cell index, ready for lookups."""
+    """Usable places, their cell index and fallback candidates, ready for lookups."""
 
     places: DataFrame
+    #: Leaf cells with their candidates: ``level, cell, cands``.
     cells: DataFrame
+    #: The fallback candidate list: one row ``leaf = -1, cands``.
+    fallback: DataFrame
     spec: GridSpec
+    levels: list[int] | None = None
+    size_bytes: int | None = None
+    #: Lookup tables once saved: ``level, cell, leaf`` and ``leaf, cands``.
+    keys: DataFrame | None = None
+    lists: DataFrame | None = None
 
     @classmethod
     def build(cls, localities: DataFrame, spec: GridSpec = GridSpec()) -> "LocalityIndex":
         places = usable_places(localities)
-        return cls(places, build_cell_index(places, spec), spec)
+        cells, fallback = build_cell_index(places, spec)
+        return cls(places, cells, fallback, spec)
 
     def save(self, path: str) -> None:
-        """Write places and cells under ``path`` (``places/``, ``cells/``)."""
+        """Write ``places/``, ``cells/`` (partitioned by level), ``keys/``, ``lists/`` and ``meta/``.
+
+        ``keys`` maps each leaf cell to a leaf id and ``lists`` each leaf id
+        (and the fallback, ``-1``) to its candidates, so that the per-level
+        lookups carry a number and the candidates join once.
+        """
+        spark = self.places.sparkSession
         self.places.write.mode("overwrite").parquet(f"{path}/places")
-        self.cells.write.mode("overwrite").parquet(f"{path}/cells")
+        self.cells.write.mode("overwrite").partitionBy("level").parquet(f"{path}/cells")
+        saved = LocalityIndex(self.places, spark.read.parquet(f"{path}/cells"), self.fallback, self.spec)
+        saved.key_table().write.mode("overwrite").partitionBy("level").parquet(f"{path}/keys")
+        saved.list_table().write.mode("overwrite").parquet(f"{path}/lists")
+        meta = spark.read.parquet(f"{path}/cells").groupBy("level").agg(
+            F.count(F.lit(1)).alias("cells"), F.sum(F.size("cands")).alias("candidates")
+        )
+        meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: GridSpec = GridSpec()) -> "LocalityIndex":
-        return cls(spark.read.parquet(f"{path}/places"), spark.read.parquet(f"{path}/cells"), spec)
+        meta = spark.read.parquet(f"{path}/meta").collect()
+        levels = sorted(r["level"] for r in meta)
+        size = sum(int(r["cells"]) * 48 + int(r["candidates"] or 0) * 48 for r in meta)
+        lists = spark.read.parquet(f"{path}/lists")
+        return cls(
+            spark.read.parquet(f"{path}/places"),
+            spark.read.parquet(f"{path}/cells"),
+            lists.where(F.col("leaf") == FALLBACK_LEAF),
+            spec,
+            levels,
+            size,
+            spark.read.parquet(f"{path}/keys"),
+            lists,
+        )
 
     def pinned(self, spark: SparkSession, path: str) -> "LocalityIndex":
         """Save to ``path`` and read back: later lookups see this snapshot only."""
         self.save(path)
         return LocalityIndex.load(spark, path, self.spec)
 
-    def levels(self) -> list[int]:
-        return sorted(r[0] for r in self.cells.select("level").distinct().collect())
+    def cell_levels(self) -> list[int]:
+        if self.levels is None:
+            self.levels = sorted(r[0] for r in self.cells.select("level").distinct().collect())
+        return self.levels
 
     def estimated_bytes(self) -> int:
-        row = self.cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("cands")).alias("c")).first()
-        return int((row["n"] or 0) * 48 + (row["c"] or 0) * 48)
+        if self.size_bytes is None:
+            row = self.cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("cands")).alias("c")).first()
+            self.size_bytes = int((row["n"] or 0) * 48 + (row["c"] or 0) * 48)
+        return self.size_bytes
+
+    def key_table(self) -> DataFrame:
+        """``level, cell, leaf`` of every leaf cell."""
+        if self.keys is not None:
+            return self.keys
+        return self.cells.select("level", "cell", _leaf_id(F.col("cell"), F.col("level")).alias("leaf"))
+
+    def list_table(self) -> DataFrame:
+        """``leaf, cands`` of every leaf cell, plus the fallback list."""
+        if self.lists is not None:
+            return self.lists
+        leaves = self.cells.select(_leaf_id(F.col("cell"), F.col("level")).alias("leaf"), "cands")
+        return leaves.unionByName(self.fallback)
 
     def all_places(self) -> DataFrame:
-        """One row holding every usable place as a candidate array (the fallback)."""
-        # The key is derived from the data (it is always 0) so that the
-        # planner keeps this an equi-join instead of folding it to a constant.
-        return self.places.agg(
-            F.array_sort(F.collect_list(F.struct("locality_id", "x", "y", "z"))).alias("_fallback"),
-            F.least(F.count(F.lit(1)), F.lit(0)).cast("int").alias("_fb"),
-        )
+        """One row holding every usable place as candidates (the scan strategy)."""
+        return _candidate_list(self.places, FALLBACK_LEAF)
 
 
 def _best_candidate(cands: Column, ex: Column, ey: Column, ez: Column) -> Column:
@@ -304,48 +404,53 @@ def nearest_place_id(
     out: str = "locality_id",
     strategy: str = "grid",
     broadcast_limit: int = INDEX_BROADCAST_BYTES,
+    keep_parsed: bool = False,
 ) -> DataFrame:
     """Add the id of the nearest usable place to each row; null when coordinates are unusable.
 
     ``lat``/``lon`` are text columns, parsed strictly (trimmed, plain decimal
     or exponent, finite).  ``strategy="scan"`` compares every row with every
     place and serves as the executable specification.  One output row per
-    input row; stateless, so it runs unchanged on a stream.
+    input row; stateless, so it runs unchanged on a stream.  With
+    ``keep_parsed`` the parsed coordinates stay as ``_plat`` and ``_plon``.
     """
     plat, plon = parse_plain_number(lat), parse_plain_number(lon)
     df = points.withColumn("_plat", plat).withColumn("_plon", plon)
     ex, ey, ez = unit_vector(F.col("_plat"), F.col("_plon"))
     df = df.withColumn("_ex", ex).withColumn("_ey", ey).withColumn("_ez", ez)
     usable = F.col("_plat").isNotNull() & F.col("_plon").isNotNull()
-    temp = ["_plat", "_plon", "_ex", "_ey", "_ez", "_cands", "_fb", "_fallback"]
+    temp = ["_plat", "_plon", "_ex", "_ey", "_ez", "_leaf", "_cands"]
 
     if strategy == "grid":
         small = index.estimated_bytes() <= broadcast_limit
         slat, slon = canonical_lat_lon(F.col("_ex"), F.col("_ey"), F.col("_ez"))
         df = df.withColumn("_slat", slat).withColumn("_slon", slon)
         found = []
-        for lv in index.levels():
+        for lv in index.cell_levels():
             g = index.spec.size(lv)
             i, j = _cell_ij(F.col("_slat"), F.col("_slon"), g)
             key = F.when(usable, _cell_key(i, j, g))
-            side = index.cells.where(F.col("level") == lv).select(
-                F.col("cell").alias(f"_k{lv}"), F.col("cands").alias(f"_c{lv}")
+            side = index.key_table().where(F.col("level") == lv).select(
+                F.col("cell").alias(f"_k{lv}"), F.col("leaf").alias(f"_l{lv}")
             )
             df = df.withColumn(f"_k{lv}", key).join(F.broadcast(side) if small else side, f"_k{lv}", "left")
-            found.append(F.col(f"_c{lv}"))
-            temp += [f"_k{lv}", f"_c{lv}"]
+            found.append(F.col(f"_l{lv}"))
+            temp += [f"_k{lv}", f"_l{lv}"]
         temp += ["_slat", "_slon"]
-        df = df.withColumn("_cands", F.coalesce(*found) if found else F.lit(None))
-        fb_key = F.when(usable & F.col("_cands").isNull(), F.lit(0).cast("int"))
+        leaf = F.coalesce(*found, F.lit(FALLBACK_LEAF).cast("bigint"))
+        lists = index.list_table()
     elif strategy == "scan":
-        df = df.withColumn("_cands", F.lit(None))
-        fb_key = F.when(usable, F.lit(0).cast("int"))
+        leaf = F.lit(FALLBACK_LEAF).cast("bigint")
+        lists = index.all_places()
+        small = True
     else:
         raise ValueError(f"unknown strategy {strategy!r}")
 
-    df = df.withColumn("_fb", fb_key).join(F.broadcast(index.all_places()), "_fb", "left")
-    cands = F.coalesce(F.col("_cands"), F.col("_fallback"))
-    best = F.when(usable, _best_candidate(cands, F.col("_ex"), F.col("_ey"), F.col("_ez")))
+    side = lists.select(F.col("leaf").alias("_leaf"), F.col("cands").alias("_cands"))
+    df = df.withColumn("_leaf", F.when(usable, leaf)).join(F.broadcast(side) if small else side, "_leaf", "left")
+    best = F.when(usable, _best_candidate(F.col("_cands"), F.col("_ex"), F.col("_ey"), F.col("_ez")))
+    if keep_parsed:
+        temp = [c for c in temp if c not in ("_plat", "_plon")]
     return df.withColumn(out, best).drop(*temp)
 
 
@@ -377,8 +482,9 @@ def nearest_locality_distance(
     strategy: str = "grid",
 ) -> DataFrame:
     """Add ``locality_id`` of the nearest place and ``distance_km`` (haversine) to it."""
-    tagged = nearest_place_id(positions, index, lat, lon, "locality_id", strategy)
+    tagged = nearest_place_id(positions, index, lat, lon, "locality_id", strategy, keep_parsed=True)
     coords = index.places.select("locality_id", F.col("lat").alias("_qlat"), F.col("lon").alias("_qlon"))
     joined = tagged.join(F.broadcast(coords), "locality_id", "left")
-    dist = haversine_km(parse_plain_number(lat), parse_plain_number(lon), F.col("_qlat"), F.col("_qlon"))
-    return joined.withColumn("distance_km", F.when(F.col("locality_id").isNotNull(), dist)).drop("_qlat", "_qlon")
+    dist = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_qlat"), F.col("_qlon"))
+    out = joined.withColumn("distance_km", F.when(F.col("locality_id").isNotNull(), dist))
+    return out.drop("_qlat", "_qlon", "_plat", "_plon")

@@ -23,9 +23,10 @@ from vialake.sources.localities import read_localities
 from vialake.sources.tables import read_table, table_path
 from vialake.streaming.runner import AVAILABLE_NOW, run_until_caught_up, run_until_done
 
-#: Grid of the approximate lookup: coarser leaves, with the allowed error
-#: kept just inside 0.1 % plus 10 m.
-APPROX_SPEC = GridSpec(cell_deg=0.5, max_level=3, max_candidates=24, rel_tol=0.00099, abs_tol_km=0.0099)
+#: Grid of the approximate lookup: the exact grid whose leaves also drop
+#: places that cannot beat the nearest-to-centre place by more than the
+#: allowed error, kept just inside 0.1 % plus 10 m.
+APPROX_SPEC = GridSpec(rel_tol=0.00099, abs_tol_km=0.0099)
 
 
 def snapshot_fingerprint(localities: DataFrame) -> str:
@@ -47,12 +48,10 @@ def prepare_locality_index(
     load it instead of building it again.
     """
     base = root or f"{checkpoint_root(spark)}/vialake/locality_index"
-    tag = f"{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
+    tag = f"v2-{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
     path = f"{base}/{snapshot_fingerprint(localities)}-{tag}"
     try:
-        index = LocalityIndex.load(spark, path, spec)
-        index.cells.schema, index.places.schema
-        return index
+        return LocalityIndex.load(spark, path, spec)
     except AnalysisException:
         pass
     return LocalityIndex.build(localities, spec).pinned(spark, path)
