@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from vialake.functions.geo import EARTH_RADIUS_KM, canonical_lat_lon, haversine_km, locality_label, unit_vector
 from vialake.functions.numbers import is_finite, parse_plain_number
+from vialake.operators.joins import join_small
 
 #: Label given when coordinates are unusable or no place is usable.
 UNKNOWN_LOCALITY = "Desconocido"
@@ -330,12 +331,16 @@ class LocalityIndex:
         meta = spark.read.parquet(f"{path}/cells").groupBy("level").agg(
             F.count(F.lit(1)).alias("cells"), F.sum(F.size("cands")).alias("candidates")
         )
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+        fallback = self.fallback.select(
+            F.lit(FALLBACK_LEAF).alias("level"), F.lit(1).cast("bigint").alias("cells"),
+            F.size("cands").cast("bigint").alias("candidates"),
+        )
+        meta.unionByName(fallback).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: GridSpec = GridSpec()) -> "LocalityIndex":
         meta = spark.read.parquet(f"{path}/meta").collect()
-        levels = sorted(r["level"] for r in meta)
+        levels = sorted(r["level"] for r in meta if r["level"] >= 0)
         size = sum(int(r["cells"]) * 48 + int(r["candidates"] or 0) * 48 for r in meta)
         lists = spark.read.parquet(f"{path}/lists")
         return cls(
@@ -466,11 +471,12 @@ def nearest_locality(
     """Add the label of the nearest locality; ``Desconocido`` when there is none.
 
     Columns of ``positions`` are kept unchanged; coordinates are parsed for
-    the lookup only.  Labels come from a broadcast of the usable places.
+    the lookup only.  Labels come from the usable places, broadcast after a
+    size check.
     """
     tagged = nearest_place_id(positions, index, lat, lon, "_nearest", strategy)
     labels = index.places.select(F.col("locality_id").alias("_nearest"), F.col("label").alias("_label"))
-    joined = tagged.join(F.broadcast(labels), "_nearest", "left")
+    joined = join_small(tagged, labels, "_nearest", "left")
     return joined.withColumn(out, F.coalesce(F.col("_label"), F.lit(unknown))).drop("_nearest", "_label")
 
 
@@ -484,7 +490,7 @@ def nearest_locality_distance(
     """Add ``locality_id`` of the nearest place and ``distance_km`` (haversine) to it."""
     tagged = nearest_place_id(positions, index, lat, lon, "locality_id", strategy, keep_parsed=True)
     coords = index.places.select("locality_id", F.col("lat").alias("_qlat"), F.col("lon").alias("_qlon"))
-    joined = tagged.join(F.broadcast(coords), "locality_id", "left")
+    joined = join_small(tagged, coords, "locality_id", "left")
     dist = haversine_km(F.col("_plat"), F.col("_plon"), F.col("_qlat"), F.col("_qlon"))
     out = joined.withColumn("distance_km", F.when(F.col("locality_id").isNotNull(), dist))
     return out.drop("_qlat", "_qlon", "_plat", "_plon")

@@ -38,22 +38,32 @@ def snapshot_fingerprint(localities: DataFrame) -> str:
     return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
+def index_folder(spark: SparkSession, localities: DataFrame, spec: GridSpec = GridSpec(), root: str | None = None) -> str:
+    """Where the cell index of this snapshot content and grid is kept."""
+    base = root or f"{checkpoint_root(spark)}/vialake/locality_index"
+    tag = f"v2-{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
+    return f"{base}/{snapshot_fingerprint(localities)}-{tag}"
+
+
 def prepare_locality_index(
-    spark: SparkSession, localities: DataFrame, spec: GridSpec = GridSpec(), root: str | None = None
+    spark: SparkSession,
+    localities: DataFrame,
+    spec: GridSpec = GridSpec(),
+    root: str | None = None,
+    rebuild: bool = False,
 ) -> LocalityIndex:
     """The cell index of a snapshot, built once per snapshot content and grid.
 
     Saved under ``root`` (default: the checkpoint root) in a folder named by
     the snapshot's fingerprint and the grid; later jobs on the same snapshot
-    load it instead of building it again.
+    load it instead of building it again.  ``rebuild`` builds it anew.
     """
-    base = root or f"{checkpoint_root(spark)}/vialake/locality_index"
-    tag = f"v2-{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
-    path = f"{base}/{snapshot_fingerprint(localities)}-{tag}"
-    try:
-        return LocalityIndex.load(spark, path, spec)
-    except AnalysisException:
-        pass
+    path = index_folder(spark, localities, spec, root)
+    if not rebuild:
+        try:
+            return LocalityIndex.load(spark, path, spec)
+        except AnalysisException:
+            pass
     return LocalityIndex.build(localities, spec).pinned(spark, path)
 
 
@@ -109,16 +119,14 @@ def nearest_locality_approx_from_tables(spark: SparkSession, folder: str) -> Dat
 
 
 def locality_cell_index_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the snapshot's cell index, save it beside a pinned copy of the snapshot, read it back.
+    """Build the snapshot's cell index where the lookups find it, and read it back.
 
-    One row per leaf cell: level, cell key, cell bounds and its candidate ids.
+    The index is kept in a folder named by the snapshot's content, so every
+    later job on the same snapshot reuses it.  One row per leaf cell: level,
+    cell key, cell bounds and its candidate ids.
     """
-    run = run_folder(spark, "locality_cell_index")
     snapshot = read_localities(spark, table_path(folder, "locality_snapshot"))
-    snapshot.write.parquet(f"{run}/locality_snapshot")
-    index = LocalityIndex.build(read_localities(spark, f"{run}/locality_snapshot")).pinned(
-        spark, f"{run}/locality_snapshot_index"
-    )
+    index = prepare_locality_index(spark, snapshot, rebuild=True)
     spec = index.spec
     cells = index.cells
     size = F.lit(spec.cell_deg) / F.pow(F.lit(2.0), F.col("level"))
