@@ -1,0 +1,69 @@
+"""The nearest-locality lookup as a reusable column function.
+
+``nearest_locality_udf(spark, localities)`` returns a vectorised (Arrow)
+pandas UDF ``(latitude text, longitude text) -> label`` bound to a broadcast
+of the usable places.  It gives the same answers as the grid join and suits
+one-off runs where building a cell index does not pay; its cost per row
+grows with the number of places, so streams use the grid join.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vialake.functions.numbers import PLAIN_NUMBER_PATTERN, WHITE_SPACE
+
+#: Largest dimension bound to the function (about 32 bytes per place broadcast).
+MAX_PLACES = 500_000
+
+# Points compared with all places at once; bounds the work arrays per task.
+_CHUNK = 256
+
+
+def _parse(text: pd.Series) -> np.ndarray:
+    stripped = text.str.strip(WHITE_SPACE)
+    ok = stripped.str.fullmatch(PLAIN_NUMBER_PATTERN.strip("^$")).fillna(False).astype(bool)
+    values = pd.to_numeric(stripped.where(ok), errors="coerce").to_numpy(dtype="float64")
+    values[~np.isfinite(values)] = np.nan
+    return values
+
+
+def nearest_labels(lat: pd.Series, lon: pd.Series, xyz: np.ndarray, labels: np.ndarray, unknown: str) -> pd.Series:
+    """Label of the nearest place for each point; places sorted by id, so ties go to the lowest."""
+    plat, plon = np.radians(_parse(lat)), np.radians(_parse(lon))
+    out = np.full(len(lat), unknown, dtype=object)
+    ok = ~(np.isnan(plat) | np.isnan(plon))
+    if not len(labels) or not ok.any():
+        return pd.Series(out)
+    idx = np.nonzero(ok)[0]
+    px = np.cos(plat[idx]) * np.cos(plon[idx])
+    py = np.cos(plat[idx]) * np.sin(plon[idx])
+    pz = np.sin(plat[idx])
+    for start in range(0, len(idx), _CHUNK):
+        sl = slice(start, start + _CHUNK)
+        d2 = (px[sl, None] - xyz[None, :, 0]) ** 2
+        d2 += (py[sl, None] - xyz[None, :, 1]) ** 2
+        d2 += (pz[sl, None] - xyz[None, :, 2]) ** 2
+        out[idx[sl]] = labels[np.argmin(d2, axis=1)]
+    return pd.Series(out)
+
+
+def nearest_locality_udf(spark: SparkSession, localities: DataFrame, unknown: str = "Desconocido", max_places: int = MAX_PLACES):
+    """A pandas UDF tagging ``(latitude, longitude)`` text with the nearest locality's label."""
+    from vialake.operators.nearest import usable_places
+
+    places = usable_places(localities).select("locality_id", "label", "x", "y", "z")
+    if places.limit(max_places + 1).count() > max_places:
+        raise ValueError(f"more than {max_places} usable places; use the grid join")
+    pdf = places.orderBy("locality_id").toPandas()
+    shared = spark.sparkContext.broadcast((pdf[["x", "y", "z"]].to_numpy(dtype="float64"), pdf["label"].to_numpy(dtype=object)))
+
+    @F.pandas_udf("string")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.Series:
+        xyz, labels = shared.value
+        return nearest_labels(lat, lon, xyz, labels, unknown)
+
+    return nearest
