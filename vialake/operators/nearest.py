@@ -180,8 +180,10 @@ def _boundary_candidates(level0: DataFrame, nlat: int, nlon: int) -> DataFrame:
     return level0.join(edge, ["ci", "cj"], "left_semi").select("locality_id", "x", "y", "z").distinct()
 
 
-def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> tuple[DataFrame, DataFrame]:
-    """Leaf cells ``(level, cell, cands)`` over usable places, and the fallback candidates.
+def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """Leaf cells ``(level, cell, cands)`` over usable places, the fallback candidates,
+    and the intermediate frames kept in memory while the index is computed
+    (release them with ``unpersist`` once it is saved).
 
     The fallback (one row ``(leaf, cands)``, leaf ``-1``) holds every place
     that can be nearest to a point in no cell.
@@ -242,10 +244,12 @@ def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> tuple[Da
     )
 
     leaves = []
+    held = []
     for lv in range(spec.max_level + 1):
         g = spec.size(lv)
         last = lv == spec.max_level
         pruned = _prune(rows, g, spec, leaf=False).persist()
+        held.append(pruned)
         if lv == 0:
             fallback = _boundary_candidates(pruned, nlat, nlon)
         done = pruned if last else pruned.where(F.col("n") <= spec.max_candidates)
@@ -274,7 +278,7 @@ def build_cell_index(places: DataFrame, spec: GridSpec = GridSpec()) -> tuple[Da
     out = leaves[0]
     for extra in leaves[1:]:
         out = out.unionByName(extra)
-    return out, _candidate_list(fallback, FALLBACK_LEAF)
+    return out, _candidate_list(fallback, FALLBACK_LEAF), held
 
 
 #: Leaf id of the candidate list used for points in no cell.
@@ -308,12 +312,14 @@ class LocalityIndex:
     #: Lookup tables once saved: ``level, cell, leaf`` and ``leaf, cands``.
     keys: DataFrame | None = None
     lists: DataFrame | None = None
+    #: Intermediate frames cached by the build, released after saving.
+    held: list[DataFrame] | None = None
 
     @classmethod
     def build(cls, localities: DataFrame, spec: GridSpec = GridSpec()) -> "LocalityIndex":
         places = usable_places(localities)
-        cells, fallback = build_cell_index(places, spec)
-        return cls(places, cells, fallback, spec)
+        cells, fallback, held = build_cell_index(places, spec)
+        return cls(places, cells, fallback, spec, held=held)
 
     def save(self, path: str) -> None:
         """Write ``places/``, ``cells/`` (partitioned by level), ``keys/``, ``lists/`` and ``meta/``.
@@ -357,6 +363,8 @@ class LocalityIndex:
     def pinned(self, spark: SparkSession, path: str) -> "LocalityIndex":
         """Save to ``path`` and read back: later lookups see this snapshot only."""
         self.save(path)
+        for frame in self.held or []:
+            frame.unpersist()
         return LocalityIndex.load(spark, path, self.spec)
 
     def cell_levels(self) -> list[int]:
