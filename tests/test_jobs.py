@@ -75,3 +75,25 @@ def test_odd_tables_keep_row_counts(spark, odd):
     assert build_localities_from_tables(spark, odd).where(F.col("lat").isNull()).count() == 0
     per_trip = routes_to_positions_from_tables(spark, odd).groupBy("trip_id").count()
     assert per_trip.where(F.col("count") > 101).count() == 0
+
+
+def test_daily_activity_and_visits(spark):
+    import datetime as dt
+
+    from vialake.plans.common import locality_visits, vehicle_daily_activity
+
+    t = dt.datetime(2026, 3, 2, 8, 0, 0)
+    s = dt.timedelta(seconds=1)
+    rows = [
+        ("trip_1", "v1", t, 0, "A", 1.0),
+        ("trip_1", "v1", t + s, 1, "A", 1.1),
+        ("trip_1", "v1", t + 2 * s, 2, "B", 1.2),
+        ("trip_1", "v1", t + 3 * s, 3, "A", 1.3),
+        ("trip_2", "v1", t + dt.timedelta(days=1), 0, "B", 2.0),
+    ]
+    common = spark.createDataFrame(rows, "trip_id string, vehicle_id string, event_ts timestamp_ntz, progress_pct int, localidad_actual string, latitude double")
+    common = common.withColumn("longitude", F.lit(0.0)).withColumn("event_date", F.to_date("event_ts"))
+    visits = [(r.trip_id, r.visit, r.localidad_actual, r.positions) for r in locality_visits(common).orderBy("trip_id", "visit").collect()]
+    assert visits == [("trip_1", 1, "A", 2), ("trip_1", 2, "B", 1), ("trip_1", 3, "A", 1), ("trip_2", 1, "B", 1)]
+    daily = {(str(r.event_date), r.positions, r.trips, r.localities) for r in vehicle_daily_activity(common).collect()}
+    assert daily == {("2026-03-02", 4, 1, 2), ("2026-03-03", 1, 1, 1)}

@@ -8,7 +8,7 @@ the event date as the partition column so reports on a day prune files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,3 +60,55 @@ def staging_to_common_from_tables(spark: SparkSession, folder: str) -> DataFrame
     path = f"{run_folder(spark, 'staging_to_common')}/common"
     write_common(staging_to_common(staging), path)
     return spark.read.parquet(path).select(*COMMON_COLUMNS)
+
+
+def vehicle_daily_activity(common: DataFrame) -> DataFrame:
+    """Per vehicle and event date: reports, distinct trips and localities, first and last report.
+
+    A two-phase aggregation: partial counts per task before the shuffle, so a
+    vehicle sending a large share of all reports costs one row per task.
+    """
+    return common.groupBy("vehicle_id", "event_date").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.count_distinct("trip_id").alias("trips"),
+        F.count_distinct("localidad_actual").alias("localities"),
+        F.min("event_ts").alias("first_report"),
+        F.max("event_ts").alias("last_report"),
+    )
+
+
+def locality_visits(common: DataFrame) -> DataFrame:
+    """Runs of consecutive reports of a trip tagged with the same locality, in event order.
+
+    One row per run: ``trip_id``, ``visit`` (1-based), ``localidad_actual``,
+    first and last report time and the number of reports.  Reports are
+    ordered by time, then progress and coordinates, so equal times order
+    the same way every run.  Each trip is one window partition; a trip's
+    reports are bounded by its duration.
+    """
+    order = Window.partitionBy("trip_id").orderBy(
+        F.col("event_ts").asc_nulls_last(), F.col("progress_pct").asc_nulls_last(), "latitude", "longitude"
+    )
+    prev = F.lag("localidad_actual").over(order)
+    changed = F.when(prev.isNull() | (prev != F.col("localidad_actual")), 1).otherwise(0)
+    runs = common.where(F.col("trip_id").isNotNull()).withColumn("_new", changed)
+    runs = runs.withColumn("visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("trip_id", "visit").agg(
+        F.first("localidad_actual").alias("localidad_actual"),
+        F.min("event_ts").alias("arrived"),
+        F.max("event_ts").alias("left"),
+        F.count(F.lit(1)).alias("positions"),
+    )
+
+
+def _common_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    staging = to_staging(read_table(spark, folder, "landed_positions"), landed_positions_index(spark, folder))
+    return staging_to_common(staging)
+
+
+def vehicle_daily_activity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return vehicle_daily_activity(_common_from_tables(spark, folder))
+
+
+def locality_visits_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return locality_visits(_common_from_tables(spark, folder))
