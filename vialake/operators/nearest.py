@@ -53,8 +53,8 @@ class GridSpec:
     """Grid parameters: level-0 cell size in degrees (a power of two), refinement."""
 
     cell_deg: float = 0.125
-    max_level: int = 2
-    max_candidates: int = 16
+    max_level: int = 3
+    max_candidates: int = 8
     #: Allowed error for an approximate index: the chosen place may be up
     #: to ``d * (1 + rel_tol) + abs_tol_km`` away, ``d`` the true distance.
     rel_tol: float = 0.0
