@@ -97,3 +97,36 @@ def test_daily_activity_and_visits(spark):
     assert visits == [("trip_1", 1, "A", 2), ("trip_1", 2, "B", 1), ("trip_1", 3, "A", 1), ("trip_2", 1, "B", 1)]
     daily = {(str(r.event_date), r.positions, r.trips, r.localities) for r in vehicle_daily_activity(common).collect()}
     assert daily == {("2026-03-02", 4, 1, 2), ("2026-03-03", 1, 1, 1)}
+
+
+def test_visits_across_buckets_match_single_window(spark):
+    import datetime as dt
+    import random
+
+    from pyspark.sql import Window
+
+    from vialake.plans.common import locality_visits
+
+    rnd = random.Random(5)
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    rows = []
+    for trip in ("hot", "b"):
+        loc = "A"
+        for i in range(600 if trip == "hot" else 50):
+            if rnd.random() < 0.1:
+                loc = rnd.choice("ABC")
+            ts = t0 + dt.timedelta(seconds=37 * i)
+            rows.append((trip, "v", ts, i, loc, 1.0 + i))
+    common = spark.createDataFrame(rows, "trip_id string, vehicle_id string, event_ts timestamp_ntz, progress_pct int, localidad_actual string, latitude double")
+    common = common.withColumn("longitude", F.lit(0.0))
+    order = Window.partitionBy("trip_id").orderBy("event_ts")
+    prev = F.lag("localidad_actual").over(order)
+    brute = (
+        common.withColumn("_n", F.when(prev.isNull() | (prev != F.col("localidad_actual")), 1).otherwise(0))
+        .withColumn("visit", F.sum("_n").over(order))
+        .groupBy("trip_id", "visit")
+        .agg(F.first("localidad_actual").alias("l"), F.count(F.lit(1)).alias("c"))
+    )
+    got = locality_visits(common).select("trip_id", "visit", F.col("localidad_actual").alias("l"), F.col("positions").alias("c"))
+    assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+    assert common.select(F.date_trunc("hour", "event_ts")).distinct().count() > 3

@@ -77,23 +77,64 @@ def vehicle_daily_activity(common: DataFrame) -> DataFrame:
     )
 
 
-def locality_visits(common: DataFrame) -> DataFrame:
+def locality_visits(common: DataFrame, bucket: str = "hour") -> DataFrame:
     """Runs of consecutive reports of a trip tagged with the same locality, in event order.
 
     One row per run: ``trip_id``, ``visit`` (1-based), ``localidad_actual``,
     first and last report time and the number of reports.  Reports are
     ordered by time, then progress and coordinates, so equal times order
-    the same way every run.  Each trip is one window partition; a trip's
-    reports are bounded by its duration.
+    the same way every run.
+
+    No trip is ever held by one task: reports are ordered within windows of
+    (trip, time ``bucket``); the last locality of each bucket and the number
+    of runs started in it form a small per-bucket summary, whose running
+    sums link each bucket to the one before.  The final count per run is a
+    partial aggregation.
     """
-    order = Window.partitionBy("trip_id").orderBy(
-        F.col("event_ts").asc_nulls_last(), F.col("progress_pct").asc_nulls_last(), "latitude", "longitude"
+    keyed = common.where(F.col("trip_id").isNotNull()).withColumn(
+        "_bucket", F.coalesce(F.date_trunc(bucket, "event_ts"), F.lit("9999-12-31").cast("timestamp"))
+    )
+    order_cols = [
+        F.col("event_ts").asc_nulls_last(),
+        F.col("progress_pct").asc_nulls_last(),
+        F.col("latitude").asc_nulls_first(),
+        F.col("longitude").asc_nulls_first(),
+    ]
+    in_bucket = Window.partitionBy("trip_id", "_bucket").orderBy(*order_cols)
+    rows = keyed.withColumn("_prev", F.lag("localidad_actual").over(in_bucket)).withColumn(
+        "_rn", F.row_number().over(in_bucket)
+    )
+    # The in-bucket order as a comparable value: null times and progress last.
+    rank_key = F.struct(
+        F.col("event_ts").isNull(),
+        F.col("event_ts"),
+        F.col("progress_pct").isNull(),
+        F.col("progress_pct"),
+        F.col("latitude"),
+        F.col("longitude"),
+        F.col("_rn"),
+    )
+    by_bucket = Window.partitionBy("trip_id").orderBy("_bucket")
+    summary = (
+        rows.groupBy("trip_id", "_bucket")
+        .agg(
+            F.max_by("localidad_actual", rank_key).alias("_last"),
+            F.min_by("localidad_actual", rank_key).alias("_first"),
+            F.sum(F.when(F.col("_rn") > 1, F.when(F.col("_prev") != F.col("localidad_actual"), 1).otherwise(0))).alias("_inner"),
+        )
+        .withColumn("_before", F.lag("_last").over(by_bucket))
+        .withColumn("_opens", F.when(F.col("_before").isNull() | (F.col("_before") != F.col("_first")), 1).otherwise(0))
+        .withColumn("_runs", F.col("_opens") + F.coalesce(F.col("_inner"), F.lit(0)))
+        .withColumn("_offset", F.coalesce(F.sum("_runs").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .select("trip_id", "_bucket", "_before", "_offset")
+    )
+    joined = rows.join(summary, ["trip_id", "_bucket"])
+    prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
+    started = F.when(prev.isNull() | (prev != F.col("localidad_actual")), 1).otherwise(0)
+    numbered = joined.withColumn("_new", started).withColumn(
+        "visit", F.col("_offset") + F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-    prev = F.lag("localidad_actual").over(order)
-    changed = F.when(prev.isNull() | (prev != F.col("localidad_actual")), 1).otherwise(0)
-    runs = common.where(F.col("trip_id").isNotNull()).withColumn("_new", changed)
-    runs = runs.withColumn("visit", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return runs.groupBy("trip_id", "visit").agg(
+    return numbered.groupBy("trip_id", "visit").agg(
         F.first("localidad_actual").alias("localidad_actual"),
         F.min("event_ts").alias("arrived"),
         F.max("event_ts").alias("left"),
