@@ -34,7 +34,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words of more bytes than this are merged with a heap.
 SHORT_WORD = 64
 #: Encoded words that a Python worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 #: Characters of text that are encoded together.
 BLOCK_CHARACTERS = 2_000_000
 
