@@ -30,13 +30,13 @@ from vialake.sources.tables import read_table
 
 UNKNOWN = "und"
 #: Words known at most, over all languages: a word is known if it makes up this part of its language's share.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 #: The same for the n-grams of each length.
-KNOWN_NGRAMS = 200_000
+KNOWN_NGRAMS = 50_000
 LONGEST_NGRAM = 4
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 150_000
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 

@@ -10,8 +10,9 @@ registers are compared by their whole sets of shingles, and those with a
 Jaccard similarity of at least 0.8 are linked.  Linked texts form a group.
 
 Nothing is done for all pairs of a band's bucket: its members are compared with
-a few of them, drawn anew for each bucket, so that work grows with the number
-of members.  Members left without a link are compared with many more.
+a few of them, so that work grows with the number of members.  Buckets with the
+same members draw the same ones, so that few pairs are compared twice.  Members
+left without a link are compared with more, drawn anew for each bucket.
 
 Texts with the same shingles are one node from the start.  A text of fewer than
 five words is a single shingle.  Null texts count as empty, and all texts
@@ -38,9 +39,9 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Members of a bucket that all its members are compared with, and those that unlinked ones are then compared with.
-DRAWN, DRAWN_AGAIN = 3, 12
+DRAWN, DRAWN_AGAIN = 4, 6
 #: Bytes of text hashed together.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
 
 _PRIME = 0x9E3779B97F4A7C15  # odd, so that powers have inverses modulo 2**64
 _INVERSE = pow(_PRIME, -1, 1 << 64)
@@ -150,10 +151,13 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "row", "text").mapInArrow(sign, schema)
 
 
-def _drawn_pairs(members: DataFrame, buckets: DataFrame, draws: range) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``members`` and nodes drawn from their ``buckets``."""
+def _drawn_pairs(members: DataFrame, buckets: DataFrame, draws: range, *by: str) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``members`` and nodes drawn from their ``buckets``.
+
+    The draw is by hash of the node and the columns ``by``.
+    """
     drawn = buckets.groupBy("key").agg(
-        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("key", "node", F.lit(i)), "node"))["node"] for i in draws])).alias("drawn")
+        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("node", *by, F.lit(i)), "node"))["node"] for i in draws])).alias("drawn")
     )
     pairs = members.join(drawn, "key").select("node", F.explode("drawn").alias("other")).where("node != other")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
@@ -199,7 +203,7 @@ def group_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     links = keep(_linked(_drawn_pairs(buckets, buckets, range(DRAWN)), sets, similarity), "links")
     found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     rest = buckets.join(found, "node", "left_anti")
-    more = _linked(_drawn_pairs(rest, buckets, range(DRAWN, DRAWN + DRAWN_AGAIN)), sets, similarity)
+    more = _linked(_drawn_pairs(rest, buckets, range(DRAWN, DRAWN + DRAWN_AGAIN), "key"), sets, similarity)
     labels = connected_components(links.unionAll(more))
     placed = signed.select("doc_id", "row", "node").join(labels, "node", "left")
     placed = placed.select("doc_id", "row", F.coalesce("label", "node").alias("label"))

@@ -259,7 +259,7 @@ def token_pieces(
                     part = raw[start : start + 4 * capacity]
                     rows.append((doc_id, piece, start // 4, len(part) // 4, part))
                 size += len(raw)
-                if size > 8_000_000:
+                if size > 4_000_000:
                     yield _batch(rows, names)
                     rows, size = [], 0
             yield _batch(rows, names)
