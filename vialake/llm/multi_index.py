@@ -7,7 +7,8 @@ substring up to a quarter of the radius, so looking up all such substrings finds
 them all.  The vectors found are ranked by their inner products in double
 precision.
 
-The rotation is learned from at most ``SAMPLE`` vectors; all are indexed.  To
+The rotation and the radius are learned from at most ``SAMPLE`` vectors; all are
+indexed.  To
 rank inner products by angles, each vector gets one more component that brings
 it to the length of the longest.  Vectors that are null, zero or hold null or
 non-finite components take no part, nor do those of an unusual number of
@@ -31,8 +32,10 @@ NEIGHBOURS = 20
 QUERY_STRIDE = 20
 SAMPLE = 10_000
 BITS, SUBSTRINGS = 64, 4
-#: All codes that differ in at most so many bits are found.
-RADIUS = 29
+#: Share of the sample's true neighbours that the Hamming radius takes in.
+RECALL = 0.975
+#: Vectors of the sample whose neighbours are looked up for that.
+PROBED = 300
 
 _WIDTH = BITS // SUBSTRINGS
 
@@ -64,6 +67,19 @@ def codes(x: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(bits).view("<u2").astype(np.int64)
 
 
+def learn_radius(sample: np.ndarray, longest: float, rotation: np.ndarray, k: int, recall: float = RECALL) -> int:
+    """Hamming radius that takes in enough of the ``k`` nearest of the sample's own vectors."""
+    if len(sample) < 2:
+        return BITS
+    asked = np.arange(0, len(sample), -(-len(sample) // PROBED))
+    scores = sample[asked] @ sample.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
+    query_codes = codes(np.column_stack([sample[asked], np.zeros(len(asked))]), rotation)
+    distances = np.bitwise_count(query_codes[:, None] ^ codes(lengthened(sample, longest), rotation)[best]).sum(axis=2)
+    return int(np.quantile(distances, recall, method="higher"))
+
+
 def probes(bits: int) -> np.ndarray:
     """Masks that change at most ``bits`` bits of a substring."""
     return np.array([sum(1 << i for i in c) for n in range(bits + 1) for c in combinations(range(_WIDTH), n)])
@@ -100,7 +116,7 @@ def search(
     return found_at, found_scores
 
 
-def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, radius: int = RADIUS) -> DataFrame:
+def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of about the ``k`` nearest ``vectors`` of each query.
 
     Both tables have ``vec_id``, ``embedding`` and ``row``, a number that tells rows apart.
@@ -111,7 +127,9 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, radi
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest = (vectors.agg(F.max(square)).first()[0] or 0.0) ** 0.5
     sample = vectors.orderBy(F.xxhash64("row")).limit(SAMPLE).select("embedding").toArrow().column("embedding").to_pylist()
-    rotation = learn_rotation(np.array(sample, np.float64).reshape(-1, size), longest)
+    sample = np.array(sample, np.float64).reshape(-1, size)
+    rotation = learn_rotation(sample, longest)
+    radius = learn_radius(sample, longest, rotation, k)
     return blocks.nearest(vectors, queries, k, partial(search, rotation, longest, k, radius))
 
 

@@ -147,6 +147,8 @@ def count_tokens(blocks: DataFrame) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of each document, counted in token files written for it."""
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, n_tokens long")
     path = run_folder(spark, "token_files")
     end = write_token_files(spark, docs, tokenizer, path)
     counts = count_tokens(read_blocks(spark, f"{path}/content=tokens", end))
