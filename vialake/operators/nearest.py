@@ -322,18 +322,18 @@ class LocalityIndex:
         return cls(places, cells, fallback, spec, held=held)
 
     def save(self, path: str) -> None:
-        """Write ``places/``, ``cells/`` (partitioned by level), ``keys/``, ``lists/`` and ``meta/``.
+        """Write ``places/``, ``cells/``, ``keys/``, ``lists/`` and ``meta/``.
 
         ``keys`` maps each leaf cell to a leaf id and ``lists`` each leaf id
         (and the fallback, ``-1``) to its candidates, so that the per-level
         lookups carry a number and the candidates join once.
         """
         spark = self.places.sparkSession
-        self.places.write.mode("overwrite").parquet(f"{path}/places")
-        self.cells.write.mode("overwrite").partitionBy("level").parquet(f"{path}/cells")
+        self.places.write.parquet(f"{path}/places")
+        self.cells.write.parquet(f"{path}/cells")
         saved = LocalityIndex(self.places, spark.read.parquet(f"{path}/cells"), self.fallback, self.spec)
-        saved.key_table().write.mode("overwrite").partitionBy("level").parquet(f"{path}/keys")
-        saved.list_table().write.mode("overwrite").parquet(f"{path}/lists")
+        saved.key_table().write.parquet(f"{path}/keys")
+        saved.list_table().write.parquet(f"{path}/lists")
         meta = spark.read.parquet(f"{path}/cells").groupBy("level").agg(
             F.count(F.lit(1)).alias("cells"), F.sum(F.size("cands")).alias("candidates")
         )
@@ -341,7 +341,7 @@ class LocalityIndex:
             F.lit(FALLBACK_LEAF).alias("level"), F.lit(1).cast("bigint").alias("cells"),
             F.size("cands").cast("bigint").alias("candidates"),
         )
-        meta.unionByName(fallback).coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
+        meta.unionByName(fallback).coalesce(1).write.parquet(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: GridSpec = GridSpec()) -> "LocalityIndex":

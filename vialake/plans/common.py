@@ -34,7 +34,9 @@ COMMON_COLUMNS = [
 def staging_to_common(staging: DataFrame) -> DataFrame:
     """Distinct staging rows with typed columns; unparsable values become null."""
     distinct = staging.select(*schemas.STAGING_COLUMNS).dropDuplicates()
-    ts = F.try_to_timestamp(F.col("data_timestamp"), F.lit("yyyy-MM-dd HH:mm:ss")).cast(T.TimestampNTZType())
+    # Event time has no zone: parsed without the session's.
+    written = F.col("data_timestamp").rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")
+    ts = F.when(written, F.col("data_timestamp").try_cast(T.TimestampNTZType()))
     pct = F.regexp_extract("progress", r"^\s*(\d+)\s*%?\s*$", 1)
     return distinct.select(
         "trip_id",

@@ -8,6 +8,8 @@ answers of that stream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,8 @@ def snapshot_fingerprint(localities: DataFrame) -> str:
     """Content hash of a snapshot (row count and order-free sum of row hashes)."""
     row = localities.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in localities.columns]).cast("decimal(38,0)")).alias("h"),
+        # Hashes skip nulls, so which columns are null is hashed as well.
+        F.sum(F.xxhash64(*localities.columns, *[F.isnull(c) for c in localities.columns]).cast("decimal(38,0)")).alias("h"),
     ).first()
     return f"{row['n']}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
@@ -41,7 +44,7 @@ def snapshot_fingerprint(localities: DataFrame) -> str:
 def index_folder(spark: SparkSession, localities: DataFrame, spec: GridSpec = GridSpec(), root: str | None = None) -> str:
     """Where the cell index of this snapshot content and grid is kept."""
     base = root or f"{checkpoint_root(spark)}/vialake/locality_index"
-    tag = f"v2-{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
+    tag = f"v3-{spec.cell_deg}-{spec.max_level}-{spec.max_candidates}-{spec.rel_tol}-{spec.abs_tol_km}"
     return f"{base}/{snapshot_fingerprint(localities)}-{tag}"
 
 
@@ -56,15 +59,24 @@ def prepare_locality_index(
 
     Saved under ``root`` (default: the checkpoint root) in a folder named by
     the snapshot's fingerprint and the grid; later jobs on the same snapshot
-    load it instead of building it again.  ``rebuild`` builds it anew.
+    load it instead of building it again.  ``rebuild`` builds it anew.  Each
+    build has a folder of its own that is listed in ``builds`` once complete,
+    so running jobs keep the files that they read.
     """
     path = index_folder(spark, localities, spec, root)
     if not rebuild:
         try:
-            return LocalityIndex.load(spark, path, spec)
+            builds = spark.read.schema("build string, built_at timestamp").parquet(f"{path}/builds")
+            newest = builds.orderBy(F.desc("built_at"), "build").first()
         except AnalysisException:
-            pass
-    return LocalityIndex.build(localities, spec).pinned(spark, path)
+            newest = None
+        if newest:
+            return LocalityIndex.load(spark, f"{path}/{newest['build']}", spec)
+    build = uuid.uuid4().hex
+    index = LocalityIndex.build(localities, spec).pinned(spark, f"{path}/{build}")
+    done = spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("built_at"))
+    done.write.mode("append").parquet(f"{path}/builds")
+    return index
 
 
 def to_staging(landing: DataFrame, index: LocalityIndex) -> DataFrame:
@@ -80,6 +92,7 @@ def start_enrichment(
     localities: DataFrame,
     trigger: dict | None = None,
     spec: GridSpec = GridSpec(),
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Stream the landing layer into staging with nearest-locality labels.
 
@@ -88,7 +101,7 @@ def start_enrichment(
     ``vehicle_id``.  Stateless: no event shuffle, no state store.
     """
     index = prepare_locality_index(spark, localities, spec)
-    stream = read_layer_stream(spark, landing)
+    stream = read_layer_stream(spark, landing, max_files_per_trigger=max_files_per_trigger)
     return write_layer_stream(to_staging(stream, index), staging, checkpoint, trigger, "enrich_positions")
 
 

@@ -3,7 +3,7 @@
 Jobs write their checkpoints and any intermediate tables under the shared
 folder the cluster names in ``spark.checkpoint.dir``; on a cluster that must
 be a distributed file system visible to every executor.  Only when the
-setting is missing (a local session, a test) is a private folder made.
+setting is missing in a local session is a private folder made.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vialake-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
