@@ -127,7 +127,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest = (vectors.agg(F.max(square)).first()[0] or 0.0) ** 0.5
     sample = vectors.orderBy(F.xxhash64("row")).limit(SAMPLE).select("embedding").toArrow().column("embedding").to_pylist()
-    sample = np.array(sample, np.float64).reshape(-1, size)
+    sample = np.array(sample, np.float64).reshape(len(sample), size)
     rotation = learn_rotation(sample, longest)
     radius = learn_radius(sample, longest, rotation, k)
     return blocks.nearest(vectors, queries, k, partial(search, rotation, longest, k, radius))
