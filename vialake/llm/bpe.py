@@ -34,9 +34,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words of more bytes than this are merged with a heap.
 SHORT_WORD = 64
 #: Encoded words that a Python worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 #: Characters of text that are encoded together.
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_CHARACTERS = 500_000
 
 _NO_RANK = np.iinfo(np.int32).max
 #: White space by Unicode, which leaves out the four separators that str.split also takes.

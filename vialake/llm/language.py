@@ -36,7 +36,7 @@ KNOWN_NGRAMS = 50_000
 LONGEST_NGRAM = 4
 
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 150_000
+_CACHED_WORDS = 100_000
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 
@@ -62,6 +62,10 @@ class LanguageModel:
         at = self.rows.get(word)
         return self._unseen(word[:200]) if at is None else self.logs[at]
 
+    def forget(self) -> None:
+        """Drop the remembered scores of words."""
+        self._cache.clear()
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood."""
         words = _WORD.findall(text.lower()) if text else []
@@ -129,6 +133,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
         for texts in batches:
             found = [shared.value.predict(t.as_py()) for t in texts]
             languages, scores = zip(*found) if found else ((), ())
+            shared.value.forget()  # what comes next in this worker may need the memory
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return F.arrow_udf(predict, _PREDICTION)(text)
