@@ -9,10 +9,11 @@ Jaccard similarity of their weighted shingles.  Texts that agree in a band of
 registers are compared by their whole sets of shingles, and those with a
 Jaccard similarity of at least 0.8 are linked.  Linked texts form a group.
 
-Nothing is done for all pairs of a band's bucket: its members are compared with
-a few of them, so that work grows with the number of members.  Buckets with the
-same members draw the same ones, so that few pairs are compared twice.  Members
-left without a link are compared with more, drawn anew for each bucket.
+Nothing is done for all pairs of a band's bucket, so that work grows with the
+number of members.  First all are compared with one of them.  Where a bucket
+still holds texts of several groups, those that agree in a second band too are
+compared with a few members of other groups.  Texts left without a link are
+then compared with more, found by other second bands.
 
 Texts with the same shingles are one node from the start.  A text of fewer than
 five words is a single shingle.  Null texts count as empty, and all texts
@@ -38,8 +39,10 @@ SIMILARITY = 0.8
 #: Texts as similar as SIMILARITY share no band with a chance of 3 in a million.
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Members of a bucket that all its members are compared with, and those that unlinked ones are then compared with.
+#: Members of a bucket of two bands that those of other groups are compared with, and that unlinked ones are.
 DRAWN, DRAWN_AGAIN = 4, 6
+#: How far the second band is behind the first: for all, and for unlinked ones.
+BEHIND, BEHIND_AGAIN = 1, (3, 7)
 #: Bytes of text hashed together.
 BLOCK_BYTES = 500_000
 
@@ -151,18 +154,33 @@ def sign_documents(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "row", "text").mapInArrow(sign, schema)
 
 
-def _drawn_pairs(members: DataFrame, buckets: DataFrame, draws: range, *by: str) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of ``members`` and nodes drawn from their ``buckets``.
+def _drawn_pairs(members: DataFrame, buckets: DataFrame, draws: int, *by: str) -> DataFrame:
+    """Distinct pairs ``a`` < ``b`` of ``members`` and nodes with another label drawn from their ``buckets``.
 
-    The draw is by hash of the node and the columns ``by``.
+    Both have ``key``, ``node`` and ``label``.  The draw is by hash of the node and the columns ``by``.
     """
+    least = [F.min(F.struct(F.xxhash64("node", *by, F.lit(i)), "node", "label")) for i in range(draws)]
     drawn = buckets.groupBy("key").agg(
-        F.array_distinct(F.array(*[F.min(F.struct(F.xxhash64("node", *by, F.lit(i)), "node"))["node"] for i in draws])).alias("drawn")
+        F.array_distinct(F.array(*[F.struct(x["node"].alias("other"), x["label"].alias("of_other")) for x in least])).alias("drawn")
     )
-    pairs = members.join(drawn, "key").select("node", F.explode("drawn").alias("other")).where("node != other")
+    others = F.filter("drawn", lambda x: x["of_other"] != F.col("label"))
+    pairs = members.join(drawn, "key").select("node", F.explode(others).alias("drawn")).select("node", "drawn.other")
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
+def _divided(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of buckets with several labels: ``node``, ``label``, and keys of the band with others, ``closer`` and ``again``."""
+    labelled = buckets.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    several = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    members = labelled.join(several.select("key"), "key", "left_semi").join(sets.select("node", "keys"), "node")
+
+    def with_band(behind: int) -> Column:
+        at = (F.array_position("keys", F.col("key")) - 1 + behind) % BANDS
+        return F.xxhash64("key", F.get("keys", at.cast("int")))
+
+    return members.select("node", "label", with_band(BEHIND).alias("closer"), F.array(*map(with_band, BEHIND_AGAIN)).alias("again"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets of shingles are similar enough."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -198,12 +216,16 @@ def group_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     shared = banded.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     buckets = keep(banded.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")
     nodes = buckets.select("node").distinct()
-    sets = join_small(signed.select("node", "shingles"), nodes, "node", "left_semi")
+    sets = join_small(signed.select("node", "shingles", "keys"), nodes, "node", "left_semi")
     sets = keep(sets.dropDuplicates(["node"]), "shingles")
-    links = keep(_linked(_drawn_pairs(buckets, buckets, range(DRAWN)), sets, similarity), "links")
-    found = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    rest = buckets.join(found, "node", "left_anti")
-    more = _linked(_drawn_pairs(rest, buckets, range(DRAWN, DRAWN + DRAWN_AGAIN), "key"), sets, similarity)
+    single = buckets.withColumn("label", F.col("node"))
+    links = keep(_linked(_drawn_pairs(single, single, 1), sets, similarity), "links")
+    divided = keep(_divided(buckets, connected_components(links), sets), "divided_buckets")
+    closer = divided.select("node", "label", F.col("closer").alias("key"))
+    links = links.unionAll(keep(_linked(_drawn_pairs(closer, closer, DRAWN, "key"), sets, similarity), "links"))
+    again = divided.select("node", F.col("node").alias("label"), F.explode("again").alias("key"))
+    rest = again.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_anti")
+    more = _linked(_drawn_pairs(rest, again, DRAWN_AGAIN, "key"), sets, similarity)
     labels = connected_components(links.unionAll(more))
     placed = signed.select("doc_id", "row", "node").join(labels, "node", "left")
     placed = placed.select("doc_id", "row", F.coalesce("label", "node").alias("label"))
