@@ -40,9 +40,9 @@ SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Members of a bucket of two bands that those of other groups are compared with, and that unlinked ones are.
-DRAWN, DRAWN_AGAIN = 4, 6
+DRAWN, DRAWN_AGAIN = 6, 6
 #: How far the second band is behind the first: for all, and for unlinked ones.
-BEHIND, BEHIND_AGAIN = 1, (3, 7)
+BEHIND, BEHIND_AGAIN = 1, (3, 7, 12)
 #: Bytes of text hashed together.
 BLOCK_BYTES = 500_000
 
