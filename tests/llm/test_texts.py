@@ -108,20 +108,32 @@ def test_base_score_follows_its_formula_and_scores_are_probabilities(spark):
     assert all(-1000 < r["score"] < 0 for r in got)
 
 
-def test_spelling_probabilities_of_a_byte_add_up_to_one():
+def test_probabilities_of_a_byte_add_up_to_one():
     random = np.random.default_rng(1)
     counts = random.integers(0, 5, (len(lm_scoring.ORDERS), 2, lm_scoring.SLOTS)).astype(np.float32)
     weights = np.full((lm_scoring._GATES, len(lm_scoring.ORDERS)), 0.3, np.float32)
     model = lm_scoring.BitModel(counts, weights)
-    words = [bytes([b]) for b in range(256)]
-    closing = model.word_scores([b"a", b"ab"])
-    assert np.isfinite(closing).all()
-    total = 0.0
-    for slots, bits, word in lm_scoring.slices(words):
-        p = model.refine(*model.predict(slots)[1:]).reshape(-1, 8)
-        likelihood = np.where(bits.reshape(-1, 8) == 1, p, 1 - p).prod(axis=1)
-        total += likelihood[::2].sum()  # every other byte closes a word
-    assert total == pytest.approx(1, abs=1e-4)
+    before = int.from_bytes(b"e cat ") << 8
+    scores = model.run_scores(np.arange(before, before + 256, dtype=np.uint64))
+    assert (10**scores).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [(i, "the cat sat on the mat", False) for i in range(20)] + [(20, "the cat sat on the mat", True), (21, "mat the on sat cat the", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    scores = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs).collect()}
+    assert scores[20] == pytest.approx(scores[0]) and scores[20] > scores[21] + 3
+
+
+def test_remembered_runs_do_not_change_scores():
+    random = np.random.default_rng(4)
+    counts = random.integers(0, 5, (len(lm_scoring.ORDERS), 2, lm_scoring.SLOTS)).astype(np.float32)
+    model = lm_scoring.BitModel(counts, np.full((lm_scoring._GATES, len(lm_scoring.ORDERS)), 0.3, np.float32))
+    texts = [[b"ab", b"c"], [], [b"c", b"ab"], [b"ab", b"c"]]
+    few = np.full(5, ~np.uint64(0)), np.zeros(5)
+    got = [model.text_scores(texts, *few) for _ in range(3)]
+    want = [sum(model.run_scores(run).sum() for run, _ in lm_scoring.runs([t])) for t in texts]
+    assert np.allclose(got, [want] * 3)
 
 
 def test_languages_of_held_out_texts(spark, sf001):

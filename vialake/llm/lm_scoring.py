@@ -1,22 +1,20 @@
 """Score texts by how likely a language model finds them, bit by bit.
 
-A text is a sequence of words, lower-cased from A to Z, and an end.  A word has
-the share of the training tokens that its count gives it, less a discount.  The
-discounts together go to the spelling of words, so that new ones have a chance.
-
-Each bit of a word's bytes is predicted by several models, each from counts under
-the hash of the preceding bytes that it looks at.  A logistic mixer combines
-their predictions with weights chosen by the bit's place and by how much the
-longer contexts have seen; it learns online, with a bit's own occurrence taken
-out of the counts.  Last, an adaptive map corrects each mixed probability by how
-often bits predicted so have been 1.
+A text's bytes are its words, lower-cased from A to Z and parted by single
+spaces, and an end.  Each bit is predicted by several models, each from counts
+under the hash of the preceding bytes that it looks at, across the bounds of
+words.  A logistic mixer combines their predictions with weights chosen by the
+bit's place and by how much the longer contexts have seen; it learns online,
+with a bit's own occurrence taken out of the counts.  Last, an adaptive map
+corrects each mixed probability by how often bits predicted so have been 1.  A
+text's score is the sum over all its bits.
 
 All counts come from all training texts.  The tables that every task gets have
-fixed sizes.  Each distinct word is scored once, and the texts' scores are
-summed up block by block from the words in them.
+fixed sizes.  A byte's prediction depends on the few bytes before it only, so
+equal runs of bytes are counted, learned from and predicted together.
 
 Null texts count as empty and consist of an end.  Documents without a
-``doc_id`` are trained on.  Without training texts every bit of a word is even.
+``doc_id`` are trained on.  Without training texts every bit is even.
 No documents, no rows.
 """
 
@@ -36,15 +34,16 @@ from vialake.llm.language import held_out
 from vialake.llm.tables import keep
 from vialake.sources.tables import read_table
 
-#: Taken off each word's count.
-DISCOUNT = 0.6
-#: Preceding bytes that each model looks at.
+#: Preceding bytes that each model looks at, at most ``REACH``.
 ORDERS = (0, 1, 2, 3, 4, 6)
-SLOTS = 1 << 19
+REACH = 7
+SLOTS = 1 << 20
 #: Characters of text whose words are looked up together.
 BLOCK_CHARACTERS = 30_000_000
-#: Bytes of spelled words that are predicted as one array.
-SLICE_BYTES = 40_000
+#: Bytes of text cut into runs together, and runs that are predicted as one array.
+SLICE_BYTES, SLICE_RUNS = 4_000_000, 40_000
+#: Distinct runs that a task holds before it passes their counts on, and whose scores it remembers.
+HELD_RUNS = 1 << 22
 #: The training texts' rest: one document in ``FOLDS`` is kept aside.
 FOLDS, FOLD = 7, 2
 
@@ -54,43 +53,86 @@ _STEPS = 33  # of the adaptive map, over log odds from -8 to 8
 _COUNT_SLICE = 1 << 15
 
 
-def contexts(spelled: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Slots of each model for each of the 8 bits of each byte: models, bytes, bits.
+def split_words(text: str | None) -> list[bytes]:
+    """The words of a text, lower-cased from A to Z."""
+    return (text or "").encode("utf-8").lower().split()
 
-    ``start`` gives the place where each byte's word starts.
-    """
-    place = np.arange(len(spelled))
-    bits = np.unpackbits(spelled[:, None], axis=1)
+
+def runs(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each byte of ``texts`` (lists of words) behind those before it, as one number, and its text's, in parts of bounded size."""
+    spelled = [b" ".join(words) + b"\n" for words in texts]
+    ends = np.cumsum([len(t) for t in spelled])
+    raw = b"".join(bytes(REACH) + t for t in spelled)  # nothing of one text precedes another
+    every = np.ndarray(len(raw) - REACH, ">u8", raw, strides=1)
+    reach = np.uint64((1 << 8 * (max(ORDERS) + 1)) - 1)
+    for at in range(0, ends[-1], SLICE_BYTES):
+        place = np.arange(at, min(at + SLICE_BYTES, ends[-1]))
+        text = np.searchsorted(ends, place, side="right")
+        yield every[place + REACH * text].astype(np.uint64) & reach, text
+
+
+def contexts(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of each model for the 8 bits of each run's last byte, and the bits."""
+    bits = np.unpackbits((run & np.uint64(255)).astype(np.uint8)[:, None], axis=1)
     # The bits of the byte so far, with a leading 1.
-    partial = np.empty((len(spelled), 8), np.uint32)
+    partial = np.empty((len(run), 8), np.uint32)
     partial[:, 0] = 1
     for i in range(7):
         partial[:, i + 1] = partial[:, i] << 1 | bits[:, i]
-    slots = np.empty((len(ORDERS), len(spelled), 8), np.int32)
-    hashed = np.zeros(len(spelled), np.uint32)
-    for back in range(max(ORDERS) + 1):
-        if back:
-            before = np.where(place - back >= start, spelled[np.maximum(place - back, 0)].astype(np.uint32) + 1, 0).astype(np.uint32)
-            hashed = (hashed + before) * np.uint32(0x9E3779B1) ^ hashed >> np.uint32(15)
-        if back in ORDERS:
-            mixed = (hashed[:, None] ^ partial * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D)
-            slots[ORDERS.index(back)] = (mixed ^ mixed >> np.uint32(15)) % np.uint32(SLOTS)
-    return slots
-
-
-def slices(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slots, bits and word number for the bytes of ``words``, each closed by a space, in parts of bounded size."""
-    spelled = np.frombuffer(b"".join(w + b" " for w in words), np.uint8)
-    lengths = np.array([len(w) + 1 for w in words])
-    word = np.repeat(np.arange(len(words)), lengths)
-    start = np.repeat(np.cumsum(lengths) - lengths, lengths)
-    reach = max(ORDERS)
-    for at in range(0, len(spelled), SLICE_BYTES):
-        first = max(0, at - reach)
-        part = slice(first, at + SLICE_BYTES)
-        slots = contexts(spelled[part], np.maximum(start[part] - first, 0))[:, at - first :]
-        own = slice(at, at + SLICE_BYTES)
-        yield slots.reshape(len(ORDERS), -1), np.unpackbits(spelled[own]), word[own]
+    partial *= np.uint32(0x85EBCA77)
+    slots = np.empty((len(ORDERS), len(run), 8), np.int32)
+    for i, order in enumerate(ORDERS):
+        before = run >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
+        hashed = (before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+        mixed = (hashed[:, None] ^ partial) * np.uint32(0xC2B2AE3D)
+        slots[i] = (mixed ^ mixed >> np.uint32(15)) % np.uint32(SLOTS)
+    return slots.reshape(len(ORDERS), -1), bits.ravel()
+
+
+def count_runs(docs: DataFrame) -> DataFrame:
+    """Each distinct ``run`` of bytes of every ``text`` and how many ``times`` it occurs."""
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
+        texts, size = [], 0
+        for batch in batches:
+            for text in batch.column("text"):
+                texts.append(split_words(text.as_py()))
+                size += len(text.as_py() or "") + 1
+                if size >= SLICE_BYTES:
+                    yield texts
+                    texts, size = [], 0
+        if texts:
+            yield texts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for texts in gathered(batches):
+            for run, _ in runs(texts):
+                new, new_times = np.unique(run, return_counts=True)
+                both = np.concatenate([found, new])
+                order = np.argsort(both, kind="stable")
+                both = both[order]
+                first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
+                found, times = both[first], np.add.reduceat(np.concatenate([times, new_times])[order], first)
+                if len(found) >= HELD_RUNS:
+                    yield from listed(found, times)
+                    found, times = found[:0], times[:0]
+        yield from listed(found, times)
+
+    def listed(found: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(found), 100_000):
+            part = slice(i, i + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(found[part].astype(np.int64)), pa.array(times[part])], ["run", "times"])
+
+    return docs.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+
+
+def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slots and bits of the last bytes of counted runs, and how often each occurs."""
+    for batch in batches:
+        if batch.num_rows:
+            times = batch.column("times").to_numpy().astype(np.float32)
+            yield *contexts(batch.column("run").to_numpy().astype(np.uint64)), np.repeat(times, 8)
 
 
 @dataclass
@@ -104,24 +146,42 @@ class BitModel:
     def predict(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log odds by model, gate and mixed log odds of each bit; ``own`` bits are taken out of the counts."""
         odds = np.empty(slots.shape, np.float32)
-        seen = np.zeros(slots.shape[1], np.int64)
+        seen = np.zeros(slots.shape[1], np.int8)
         for i, s in enumerate(slots):
             zeros, ones = self.counts[i, 0][s], self.counts[i, 1][s]
             if own is not None:
                 zeros, ones = zeros - (own == 0), ones - (own == 1)
-            odds[i] = np.log((np.maximum(ones, 0) + 0.05) / (np.maximum(zeros, 0) + 0.05))
-            seen[zeros + ones >= 2] = i + 1
-        gate = seen * 8 + np.arange(slots.shape[1]) % 8
-        mixed = np.einsum("ij,ji->j", odds, self.weights[gate])
+            odds[i] = np.log((np.maximum(ones, 0) + np.float32(0.05)) / (np.maximum(zeros, 0) + np.float32(0.05)))
+            np.maximum(seen, (zeros + ones >= 2) * np.int8(i + 1), out=seen)
+        gate = seen.astype(np.int64) * 8 + np.arange(slots.shape[1]) % 8
+        mixed = sum(o * w[gate] for o, w in zip(odds, np.ascontiguousarray(self.weights.T)))
         return odds, gate, np.clip(mixed, -12, 12)
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of spelling each word."""
-        total = np.zeros(len(words))
-        for slots, bits, word in slices(words):
+    def run_scores(self, run: np.ndarray) -> np.ndarray:
+        """Log10 probability of each run's last byte after the others."""
+        scores = np.empty(len(run))
+        for at in range(0, len(run), SLICE_RUNS):
+            slots, bits = contexts(run[at : at + SLICE_RUNS])
             p = self.refine(*self.predict(slots)[1:])
-            likelihood = np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
-            total += np.bincount(word, likelihood, len(words))
+            scores[at : at + SLICE_RUNS] = np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+        return scores
+
+    def text_scores(self, texts: list[list[bytes]], known: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text, given as a list of words.
+
+        ``known`` runs and their ``scores``, placed by hash, are remembered from call to call.
+        """
+        total = np.zeros(len(texts))
+        for run, text in runs(texts):
+            at = _place(run, len(known))
+            found = scores[at]
+            missed = np.flatnonzero(known[at] != run)
+            new, which = np.unique(run[missed], return_inverse=True)
+            new_scores = self.run_scores(new)
+            found[missed] = new_scores[which]
+            at, last = np.unique(_place(new, len(known)), return_index=True)  # one run a place
+            known[at], scores[at] = new[last], new_scores[last]
+            total += np.bincount(text, found, len(texts))
         return total
 
     def refine(self, gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
@@ -131,19 +191,22 @@ class BitModel:
         return (p + self.refined[gate % 8 * _STEPS + _step(mixed)]) / 2
 
 
+def _place(run: np.ndarray, places: int) -> np.ndarray:
+    return (run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % places
+
+
 def _step(mixed: np.ndarray) -> np.ndarray:
     return np.rint((np.clip(mixed, -8, 8) + 8) * 2).astype(np.int64)
 
 
-def count_bits(words: DataFrame) -> np.ndarray:
-    """Counts of 0 and 1 under each slot of each model, over distinct ``word``s."""
+def count_bits(counted: DataFrame) -> np.ndarray:
+    """Counts of 0 and 1 under each slot of each model, over all ``counted`` runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(ORDERS), 2 * SLOTS), np.float32)
-        for batch in batches:
-            for slots, bits, _ in slices(batch.column("word").to_pylist()):
-                for i, s in enumerate(slots):
-                    np.add.at(counts[i], s + bits.astype(np.int32) * SLOTS, np.float32(1))
+        for slots, bits, times in bits_of(batches):
+            for i, s in enumerate(slots):
+                np.add.at(counts[i], s + bits.astype(np.int32) * SLOTS, times)
         flat = counts.reshape(-1, _COUNT_SLICE)
         used = np.flatnonzero(flat.any(axis=1))
         yield pa.RecordBatch.from_arrays(
@@ -158,17 +221,19 @@ def count_bits(words: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
-    summed = words.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
+    # Each task returns whole tables, so there are only as many as can run at once.
+    few = counted.coalesce(counted.sparkSession.sparkContext.defaultParallelism)
+    summed = few.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).toArrow()
     counts = np.zeros((len(ORDERS) * 2 * SLOTS // _COUNT_SLICE, _COUNT_SLICE), np.float32)
     for part, raw in zip(summed.column("part").to_pylist(), summed.column("counts")):
         counts[part] = np.frombuffer(raw.as_buffer(), np.float32)
     return counts.reshape(len(ORDERS), 2, SLOTS)
 
 
-def learn_mixing(words: DataFrame, counts: np.ndarray) -> BitModel:
-    """Train a mixer in each task, online over its words, and take their average; fill the adaptive map."""
+def learn_mixing(counted: DataFrame, counts: np.ndarray) -> BitModel:
+    """Train a mixer in each task, online over its runs, and take their average; fill the adaptive map."""
     model = BitModel(counts, np.full((_GATES, len(ORDERS)), 1 / len(ORDERS), np.float32))
-    shared = words.sparkSession.sparkContext.broadcast(model)
+    shared = counted.sparkSession.sparkContext.broadcast(model)
     size = _GATES * len(ORDERS)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,21 +241,20 @@ def learn_mixing(words: DataFrame, counts: np.ndarray) -> BitModel:
         squares = np.full(own.weights.shape, 1e-3)
         refined = np.zeros((2, 8 * _STEPS))
         seen = 0.0
-        for batch in batches:
-            for slots, bits, _ in slices(batch.column("word").to_pylist()):
-                odds, gate, mixed = own.predict(slots, bits)
-                error = bits - 1 / (1 + np.exp(-mixed))
-                slope = np.stack([np.bincount(gate, error * o, _GATES) for o in odds], axis=1)
-                slope /= np.maximum(np.bincount(gate, minlength=_GATES), 1)[:, None]
-                squares += slope**2
-                own.weights += (0.05 * slope / np.sqrt(squares)).astype(np.float32)
-                at = gate % 8 * _STEPS + _step(mixed)
-                refined += np.stack([np.bincount(at, bits == b, 8 * _STEPS) for b in (0, 1)])
-                seen += len(bits)
+        for slots, bits, times in bits_of(batches):
+            odds, gate, mixed = own.predict(slots, bits)
+            error = (bits - 1 / (1 + np.exp(-mixed))) * times
+            slope = np.stack([np.bincount(gate, error * o, _GATES) for o in odds], axis=1)
+            slope /= np.maximum(np.bincount(gate, times, _GATES), 1)[:, None]
+            squares += slope**2
+            own.weights += (0.05 * slope / np.sqrt(squares)).astype(np.float32)
+            at = gate % 8 * _STEPS + _step(mixed)
+            refined += np.stack([np.bincount(at, times * (bits == b), 8 * _STEPS) for b in (0, 1)])
+            seen += times.sum(dtype=np.float64)
         values = np.concatenate([own.weights.ravel() * seen, refined.ravel(), [seen]])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
 
-    rows = words.mapInArrow(train, "at long, value double").groupBy("at").agg(F.sum("value")).orderBy("at").toArrow()
+    rows = counted.mapInArrow(train, "at long, value double").groupBy("at").agg(F.sum("value")).orderBy("at").toArrow()
     values = rows.column(1).to_numpy()
     if len(values) and values[-1] > 0:
         model.weights = (values[:size] / values[-1]).reshape(_GATES, -1).astype(np.float32)
@@ -200,51 +264,56 @@ def learn_mixing(words: DataFrame, counts: np.ndarray) -> BitModel:
     return model
 
 
-def code_words(docs: DataFrame) -> DataFrame:
+def code_words(docs: DataFrame, model: BitModel) -> DataFrame:
     """The texts of ``docs`` as numbers of words within their block, and the words of each block.
 
-    Rows with ``codes`` are documents.  Rows with ``words`` list words of a block
+    Rows with ``codes`` are documents, with the ``score`` that ``model`` gives them.  Rows with ``words`` list words of a block
     from number ``first`` on and how often its training documents have each.
     """
-    schema = "block long, doc_id long, held_out boolean, codes binary, first int, words array<binary>, trained array<int>"
-    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int32())]
-    names = ["block", "doc_id", "held_out", "codes", "first", "words", "trained"]
+    schema = "block long, doc_id long, held_out boolean, codes binary, score double, first int, words array<binary>, trained array<int>"
+    types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.float64(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int32())]
+    names = ["block", "doc_id", "held_out", "codes", "score", "first", "words", "trained"]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
+    def scored(rows: list[tuple], texts: list[list[bytes]], remembered: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+        scores = shared.value.text_scores(texts, *remembered).tolist()
+        return batch_of([(*r, score, None, None, None) for r, score in zip(rows, scores)])
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
         numbers: dict[bytes, int] = {}
         trained, size = np.zeros(1 << 16, np.int32), 0
+        remembered = np.full(HELD_RUNS, ~np.uint64(0)), np.zeros(HELD_RUNS)  # no run has all bits set
 
         def listed() -> Iterator[pa.RecordBatch]:
             words = list(numbers)
             for i in range(0, len(words), 50_000):
-                yield batch_of([(block, None, None, None, i, words[i : i + 50_000], trained[i : min(i + 50_000, len(words))])])
+                yield batch_of([(block, None, None, None, None, i, words[i : i + 50_000], trained[i : min(i + 50_000, len(words))])])
 
         for batch in batches:
-            rows = []
+            rows, texts = [], []
             for doc_id, aside, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(), batch.column("text")):
-                words = (text.as_py() or "").encode("utf-8").lower().split()
-                words.append(_END)
-                codes = np.array([numbers.setdefault(w, len(numbers)) for w in words], "<i4")
+                texts.append(split_words(text.as_py()))
+                codes = np.array([numbers.setdefault(w, len(numbers)) for w in (*texts[-1], _END)], "<i4")
                 if len(numbers) > len(trained):
                     trained = np.concatenate([trained, np.zeros(len(numbers), np.int32)])
                 if not aside:
                     np.add.at(trained, codes, 1)
-                rows.append((block, doc_id, aside, codes.tobytes(), None, None, None))
+                rows.append((block, doc_id, aside, codes.tobytes()))
                 size += len(text.as_py() or "") + 1
                 if len(rows) >= 1000 or size >= BLOCK_CHARACTERS:
-                    yield batch_of(rows)
-                    rows = []
+                    yield scored(rows, texts, remembered)
+                    rows, texts = [], []
                 if size >= BLOCK_CHARACTERS:
                     yield from listed()
                     numbers.clear()
                     trained[:] = 0
                     block, size = block + 1, 0
             if rows:
-                yield batch_of(rows)
+                yield scored(rows, texts, remembered)
         if numbers:
             yield from listed()
 
@@ -258,39 +327,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``train_tokens`` the latter's length.  ``base_score`` is the log10 probability
     by smoothed word counts, ``score`` the model's.
     """
-    spark = docs.sparkSession
-    coded = keep(code_words(docs), "coded_texts")
+    counted = keep(count_runs(docs.where("not held_out")), "byte_runs")
+    coded = keep(code_words(docs, learn_mixing(counted, count_bits(counted))), "coded_texts")
     listed = coded.where("words is not null").select("block", "first", F.posexplode(F.arrays_zip("words", "trained")).alias("at", "w"))
     listed = listed.select("block", (F.col("first") + F.col("at")).alias("code"), F.col("w.words").alias("word"), F.col("w.trained").alias("n"))
     counts = keep(listed.groupBy("word").agg(F.sum("n").alias("c")), "word_counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0)).first()
     tokens, distinct = total[0], total[1]
-    known = counts.where("c > 0 and length(word) > 0").select("word")
-    shared = spark.sparkContext.broadcast(learn_mixing(known, count_bits(known)))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, c = batch.column("word").to_pylist(), batch.column("c").to_numpy()
-            new = 10.0 ** np.maximum(shared.value.word_scores(words), -300)
-            share = (np.maximum(c - DISCOUNT, 0) + (DISCOUNT * distinct + 1) * new) / (tokens + 1)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("c"), pa.array(np.log10(share))], ["word", "c", "score"])
-
-    scored = keep(counts.mapInArrow(spell, "word binary, c long, score double"), "word_scores")
-    found = listed.select("block", "code", "word").join(scored, "word").select(F.col("block").alias("of"), "code", "c", "score")
+    found = listed.select("block", "code", "word").join(counts, "word").select(F.col("block").alias("of"), "code", "c")
 
     def add_up(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         code = words["code"].to_numpy()
-        c, score = np.zeros(len(words)), np.zeros(len(words))
-        c[code], score[code] = words["c"].to_numpy(), words["score"].to_numpy()
+        c = np.zeros(len(words))
+        c[code] = words["c"].to_numpy()
         rows = []
         for raw in texts["codes"]:
             codes = np.frombuffer(raw, "<i4")
             base = np.log10(c[codes] + 1).sum() - len(codes) * np.log10(tokens + distinct + 1)
-            rows.append((len(codes), int((c[codes] > 0).sum()), base, score[codes].sum()))
-        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score"])
-        return out.assign(doc_id=texts["doc_id"].to_numpy(), held_out=texts["held_out"].to_numpy(), train_tokens=tokens)
+            rows.append((len(codes), int((c[codes] > 0).sum()), base))
+        out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score"])
+        return out.assign(score=texts["score"].to_numpy(), doc_id=texts["doc_id"].to_numpy(), held_out=texts["held_out"].to_numpy(), train_tokens=tokens)
 
-    texts = coded.where("codes is not null").select("block", "doc_id", "held_out", "codes")
+    texts = coded.where("codes is not null").select("block", "doc_id", "held_out", "codes", "score")
     return (
         texts.groupBy("block")
         .cogroup(found.groupBy("of"))
