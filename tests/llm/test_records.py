@@ -58,6 +58,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_duplicates(docs.where("doc_id < 0")).count() == 0
 
 
+def test_repeated_lines_do_not_hide_near_duplicates(spark):
+    texts = []
+    for i in range(30):
+        words = [f"w{i}x{j}" for j in range(100)]
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words + words[:10] * 20))]
+    docs = spark.createDataFrame([(i, t, i) for i, t in texts], "doc_id long, text string, row long")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.group_duplicates(docs).collect()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = {i: 1 + i % 3 for i in range(300)}, {i: 1 + i % 2 for i in range(60, 360)}
     true = sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in {*a, *b}) for i in a.keys() & b.keys())

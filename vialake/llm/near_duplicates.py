@@ -1,11 +1,11 @@
 """Group documents whose texts are equal or nearly so.
 
-A text's shingles are its runs of five words, lower-cased, weighted by how
-often they occur.  Its signature is a ProbMinHash: every shingle is a Poisson
-process whose rate is its weight, each arrival goes to a random register, and a
-register keeps the shingle that arrived first; a process ends as soon as it is
-later than all registers.  Two texts agree in a register with the probability
-Jaccard similarity of their weighted shingles.  Texts that agree in a band of
+A text's shingles are its distinct runs of five words, lower-cased.  Its
+signature is a ProbMinHash: every shingle is a Poisson process whose rate is its
+weight, each arrival goes to a random register, and a register keeps the shingle
+that arrived first; a process ends as soon as it is later than all registers.
+All shingles weigh the same, however often a text repeats them, so two texts
+agree in a register with the probability of their Jaccard similarity.  Texts that agree in a band of
 registers are compared by their whole sets of shingles, and those with a
 Jaccard similarity of at least 0.8 are linked.  Linked texts form a group.
 
@@ -63,8 +63,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def shingle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, 32-bit hash and count of each distinct shingle, in order of the first two."""
+def shingle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and 32-bit hash of each distinct shingle, in order."""
     raw = b"\n".join((t or "").lower().encode("utf-8") for t in texts) + b"\n"
     b = np.frombuffer(raw, np.uint8)
     starts_of_text = np.concatenate([[0], np.cumsum([len((t or "").lower().encode("utf-8")) + 1 for t in texts])])
@@ -85,9 +85,8 @@ def shingle(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     for i in range(SHINGLE_WORDS):
         same = owner[at + i] == text[at]
         hashes = hashes * np.uint64(_PRIME) + np.where(same, padded[at + i], np.uint64(0))
-    keys = text[at].astype(np.uint64) << np.uint64(32) | _mix(hashes) >> np.uint64(32)
-    keys, counts = np.unique(keys, return_counts=True)
-    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), counts
+    keys = np.unique(text[at].astype(np.uint64) << np.uint64(32) | _mix(hashes) >> np.uint64(32))
+    return (keys >> np.uint64(32)).astype(np.int64), (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
 
 
 def signatures(text: np.ndarray, shingles: np.ndarray, weights: np.ndarray, n: int, registers: int = REGISTERS) -> np.ndarray:
@@ -126,8 +125,8 @@ def sign_documents(docs: DataFrame) -> DataFrame:
 
     def block(doc_ids: list, rows: list, texts: list) -> pa.RecordBatch:
         n = len(texts)
-        text, shingles, counts = shingle(texts)
-        keys = band_keys(signatures(text, shingles, counts, n))
+        text, shingles = shingle(texts)
+        keys = band_keys(signatures(text, shingles, np.ones(len(text)), n))
         bounds = np.searchsorted(text, np.arange(n + 1))
         scattered = _mix(shingles.astype(np.uint64) + np.uint64(1))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(scattered))])
