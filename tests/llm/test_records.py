@@ -120,3 +120,15 @@ def test_neighbours_recall(vectors):
     want = {(q[0], i) for q in rows[:300:10] for i, _ in _best(rows, q, 10)}
     assert len(found & want) >= 0.9 * len(want)
     assert multi_index.neighbours(df.where("vec_id < 0"), df.where("vec_id < 0")).count() == 0
+
+
+def test_queries_outside_clusters_have_all_neighbours():
+    random = np.random.default_rng(6)
+    x = np.concatenate([random.normal(size=16) + random.normal(size=(600, 16)) * 0.01, random.normal(size=(12, 16))])
+    longest, rows = np.sqrt((x**2).sum(axis=1).max()), np.arange(612)
+    rotation = multi_index.learn_rotation(x, longest)
+    radius = multi_index.learn_radius(x, longest, rotation, 20)
+    found, _ = multi_index.search(rotation, longest, 20, radius, x[600:], rows[600:], x, rows, rows)
+    assert (found >= 0).all()
+    few, _ = multi_index.search(rotation, longest, 20, radius, x[600:], rows[600:], x[600:], rows[600:], rows[600:])
+    assert ((few >= 0).sum(axis=1) == 11).all()

@@ -4,8 +4,9 @@ Vectors become 64-bit codes: the signs of their components after a learned
 rotation.  A code is split into four substrings, each with an index of its own.
 Codes within a Hamming radius of the query's agree with it in at least one
 substring up to a quarter of the radius, so looking up all such substrings finds
-them all.  The vectors found are ranked by their inner products in double
-precision.
+them all.  A query that finds too few vectors looks further, substring bit by
+substring bit, until it has enough or all.  The vectors found are ranked by their
+inner products in double precision.
 
 The rotation and the radius are learned from at most ``SAMPLE`` vectors; all are
 indexed.  To
@@ -17,7 +18,7 @@ components.  Without vectors or queries there are no rows.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -80,6 +81,7 @@ def learn_radius(sample: np.ndarray, longest: float, rotation: np.ndarray, k: in
     return int(np.quantile(distances, recall, method="higher"))
 
 
+@cache
 def probes(bits: int) -> np.ndarray:
     """Masks that change at most ``bits`` bits of a substring."""
     return np.array([sum(1 << i for i in c) for n in range(bits + 1) for c in combinations(range(_WIDTH), n)])
@@ -89,16 +91,17 @@ def search(
     rotation: np.ndarray, longest: float, k: int, radius: int,
     queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of the vectors whose codes lie within ``radius`` of each query's."""
+    """The ``k`` best of the vectors whose codes lie within ``radius`` of each query's, or further if these are fewer."""
     queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     stored = codes(lengthened(vectors, longest), rotation)
     asked = codes(np.column_stack([queries, np.zeros(len(queries))]), rotation)
     orders = [np.argsort(stored[:, s], kind="stable") for s in range(SUBSTRINGS)]
     starts = [np.searchsorted(stored[o, s], np.arange((1 << _WIDTH) + 1)) for s, o in enumerate(orders)]
-    masks = probes(radius // SUBSTRINGS)
     found_at = np.full((len(queries), k), -1)
     found_scores = np.zeros((len(queries), k))
-    for i, code in enumerate(asked):
+
+    def within(code: np.ndarray, reach: int) -> np.ndarray:
+        masks = probes(reach // SUBSTRINGS)
         hit = np.zeros(len(vectors), bool)
         for s in range(SUBSTRINGS):
             keys = code[s] ^ masks
@@ -108,7 +111,15 @@ def search(
             places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
             hit[orders[s][places]] = True
         near = np.flatnonzero(hit)
-        near = near[(np.bitwise_count(stored[near] ^ code).sum(axis=1) <= radius) & (rows[near] != own[i])]
+        return near[np.bitwise_count(stored[near] ^ code).sum(axis=1) <= reach]
+
+    for i, code in enumerate(asked):
+        reach = radius
+        near = within(code, reach)
+        while (rows[near] != own[i]).sum() < k and len(near) < len(vectors):
+            reach = (reach // SUBSTRINGS + 2) * SUBSTRINGS - 1  # the most that one more bit of a substring finds
+            near = within(code, reach)
+        near = near[rows[near] != own[i]]
         scores = vectors[near] @ queries[i]
         best = blocks.top(scores[None], ids[near][None], k)[0]
         found_at[i, : len(best)] = near[best]
