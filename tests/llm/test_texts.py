@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from vialake.llm import bpe, language, lm_scoring, packing, token_files
 
 DOCS = "doc_id long, text string, ids string"
@@ -152,6 +153,16 @@ def test_languages_of_odd_texts(spark):
     assert language.learn_languages(docs.where("lang is null")).predict("the") == ("und", 0.0)
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    # Made up for the test: unlearned languages and gibberish.
+    odd = ["кошка спит на стуле", "kissa nukkuu tuolilla ja nainen lukee uutta kirjaa", "xqz vkjw qqpf zzxk wvvq jhgx", "12 !", None]
+    rows = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    kept = {r[0] for r in corpus_pipeline.recognised_language(spark, docs.unionAll(rows), "").select("doc_id").collect()}
+    clean = {r[0] for r in docs.where("lang is not null and text rlike '[a-z]'").select("doc_id").collect()}
+    assert clean <= kept and not kept & {-1 - i for i in range(len(odd))}
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.where("doc_id < 0"), bpe.tokenizer_path()
     assert bpe.round_trip_digests(spark, none, path).count() == 0

@@ -9,6 +9,9 @@ Words and n-grams are counted over all training documents.  Known are those
 that make up at least a given share of a language's words, so the model's size
 is bounded by that share and not by the corpus.
 
+A text fits its language as far as it consists of words and n-grams that are
+common there, measured by how far the language's labelled documents do.
+
 Null texts and texts without letters get the language ``und`` and score 0; so
 do all texts if no training document has a language.  Documents without a
 ``doc_id`` are trained on.  No documents, no rows.
@@ -35,6 +38,11 @@ KNOWN_WORDS = 200_000
 KNOWN_NGRAMS = 50_000
 LONGEST_NGRAM = 4
 
+#: Texts that fit less are in none of the languages; all 2,499 documents kept from training fitted by 0.6 at least.
+FITS = 0.5
+#: One labelled document in so many shows how well its language's documents fit.
+FITTED = 50
+
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHED_WORDS = 100_000
 _PREDICTION = "struct<lang_pred: string, score: double>"
@@ -42,35 +50,44 @@ _PREDICTION = "struct<lang_pred: string, score: double>"
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language of known words and n-grams; these are marked by a leading space."""
+    """Log frequencies by language of known words and n-grams; these are marked by a leading space.
+
+    ``common`` tells in which languages each is common, ``usual`` how far a language's texts consist of such.
+    """
 
     languages: list[str]
     rows: dict[str, int]
     logs: np.ndarray
+    common: np.ndarray
+    usual: dict[str, float] = field(default_factory=dict)
     _cache: dict[str, np.ndarray] = field(default_factory=dict)
 
     def _unseen(self, word: str) -> np.ndarray:
         marked = f"<{word}>"
+        share = np.zeros(len(self.languages))
         for n in range(LONGEST_NGRAM, 0, -1):
             text = marked if n > 1 else word
             found = [self.rows[g] for i in range(len(text) - n + 1) if (g := " " + text[i : i + n]) in self.rows]
             if found:
-                return self.logs[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+                if n == LONGEST_NGRAM:
+                    share = self.common[found].sum(axis=0) / (len(text) - n + 1)
+                return np.stack([self.logs[found].mean(axis=0), share])
+        return np.zeros((2, len(self.languages)))
 
     def score(self, word: str) -> np.ndarray:
+        """Log frequency of a word by language, and how much of it is common there."""
         at = self.rows.get(word)
-        return self._unseen(word[:200]) if at is None else self.logs[at]
+        return self._unseen(word[:200]) if at is None else np.stack([self.logs[at], self.common[at]])
 
     def forget(self) -> None:
         """Drop the remembered scores of words."""
         self._cache.clear()
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its share of the likelihood."""
-        words = _WORD.findall(text.lower()) if text else []
-        if not words or not self.languages:
-            return UNKNOWN, 0.0
+    def _total(self, text: str | None) -> tuple[np.ndarray, int]:
+        """Sums of the words' scores, and the number of words."""
+        words = _WORD.findall(text.lower()) if text and self.languages else []
+        if not words:
+            return np.zeros((2, len(self.languages))), 0
         scores = list(map(self._cache.get, words))
         for i, found in enumerate(scores):
             if found is None:
@@ -79,25 +96,40 @@ class LanguageModel:
                     if len(self._cache) >= _CACHED_WORDS:
                         self._cache.clear()
                     scores[i] = self._cache[words[i]] = self.score(words[i])
-        total = np.array(scores).sum(axis=0)
+        return np.array(scores).sum(axis=0), len(words)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and its share of the likelihood."""
+        (total, _), words = self._total(text)
+        if not words:
+            return UNKNOWN, 0.0
         likelihood = np.exp(total - total.max())
         best = int(likelihood.argmax())
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
+    def fit(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and how well the text fits it: about 1 if as well as others do."""
+        (total, common), words = self._total(text)
+        if not words:
+            return UNKNOWN, 0.0
+        best = int(total.argmax())
+        return self.languages[best], float(common[best] / words / self.usual.get(self.languages[best], 1.0))
+
 
 def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
     """Whether a document is kept from training: its id's CRC-32 falls into ``fold``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def _frequent(counts: DataFrame, key: str, names: list[str], most: int) -> tuple[list[str], np.ndarray]:
-    """Keys that make up enough of a language's count, at most ``most``; their log frequencies."""
+def _frequent(counts: DataFrame, key: str, names: list[str], most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Keys that make up enough of a language's count, at most ``most``; their log frequencies, and which languages those are."""
     totals = counts.agg(*[F.sum(c).alias(c) for c in names]).first()
     totals = [totals[c] or 1 for c in names]
     share = F.greatest(*[F.col(c) / t for c, t in zip(names, totals)], F.lit(0.0))
     rows = counts.where(share >= len(names) / most).select(key, F.array(*names).alias("n")).toArrow()
     numbers = np.array(rows.column("n").to_pylist(), np.float64).reshape(-1, len(names))
-    return rows.column(key).to_pylist(), np.log((numbers + 0.5) / (np.array(totals, np.float64) + 1))
+    logs = np.log((numbers + 0.5) / (np.array(totals, np.float64) + 1))
+    return rows.column(key).to_pylist(), logs, numbers / totals >= len(names) / most
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -105,24 +137,24 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0)))
+        return LanguageModel([], {}, np.zeros((0, 0)), np.zeros((0, 0), bool))
     names = [f"n{i}" for i in range(len(languages))]
     words = docs.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
     counts = keep(
         words.groupBy("word").agg(*[F.count_if(F.col("lang") == lang).alias(n) for lang, n in zip(languages, names)]),
         "language_words",
     )
-    keys, logs = _frequent(counts, "word", names, KNOWN_WORDS)
-    parts = [logs]
+    keys, *tables = _frequent(counts, "word", names, KNOWN_WORDS)
+    parts = [tables]
     for n in range(1, LONGEST_NGRAM + 1):
         text = F.concat(F.lit("<"), "word", F.lit(">")) if n > 1 else F.col("word")
         grams = F.transform(F.sequence(F.lit(1), F.length(text) - (n - 1)), lambda i: F.substring(text, i, F.lit(n)))
         of_words = counts.where(F.length(text) >= n).select(F.explode(grams).alias("gram"), *names)
         by_gram = of_words.groupBy("gram").agg(*[F.sum(c).alias(c) for c in names])
-        found, logs = _frequent(by_gram, "gram", names, KNOWN_NGRAMS)
+        found, *tables = _frequent(by_gram, "gram", names, KNOWN_NGRAMS)
         keys += [" " + g for g in found]
-        parts.append(logs)
-    return LanguageModel(languages, {k: i for i, k in enumerate(keys)}, np.concatenate(parts))
+        parts.append(tables)
+    return LanguageModel(languages, {k: i for i, k in enumerate(keys)}, *map(np.concatenate, zip(*parts)))
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
@@ -139,6 +171,27 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
     return F.arrow_udf(predict, _PREDICTION)(text)
 
 
+def fit_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """A column with ``lang_pred`` of each text and its ``fit`` to that language."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [shared.value.fit(t.as_py()) for t in texts]
+            languages, fits = zip(*found) if found else ((), ())
+            shared.value.forget()  # what comes next in this worker may need the memory
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(fits, pa.float64())], ["lang_pred", "fit"])
+
+    return F.arrow_udf(fit, "struct<lang_pred: string, fit: double>")(text)
+
+
+def learn_fit(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> None:
+    """Let ``model`` know how far the labelled ``docs`` of each language consist of what is common there."""
+    some = docs.where(F.col("lang").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(FITTED)) == 0))
+    found = some.select("lang", fit_of(spark, model).alias("found")).where("lang = found.lang_pred and found.fit > 0")
+    model.usual = {r["lang"]: r["fit"] for r in found.groupBy("lang").agg(F.avg("found.fit").alias("fit")).collect()}
+
+
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document, trained on three quarters of them.
 
