@@ -58,6 +58,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_duplicates(docs.where("doc_id < 0")).count() == 0
 
 
+def test_groups_joined_by_few_pairs_in_large_buckets(spark):
+    random = np.random.default_rng(8)
+    base, texts = [f"w{i}" for i in range(300)], []
+    for group in range(250):
+        own = list(base)
+        for i in random.choice(60, 14, replace=False):  # unlike those of other groups
+            own[i * 5] = f"g{group}x{i}"
+        other = own[:-31] + [f"o{group}x{i}" for i in range(31)]  # just similar enough
+        texts += [own, [*own, "end"], other, [*other, "end"]]
+    docs = spark.createDataFrame([(i, " ".join(t), i) for i, t in enumerate(texts)], "doc_id long, text string, row long")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.group_duplicates(docs).collect()}
+    assert got == {i: i - i % 4 for i in range(len(texts))}
+
+
 def test_repeated_lines_do_not_hide_near_duplicates(spark):
     texts = []
     for i in range(30):

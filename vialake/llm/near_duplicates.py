@@ -9,11 +9,12 @@ agree in a register with the probability of their Jaccard similarity.  Texts tha
 registers are compared by their whole sets of shingles, and those with a
 Jaccard similarity of at least 0.8 are linked.  Linked texts form a group.
 
-Nothing is done for all pairs of a band's bucket, so that work grows with the
-number of members.  First all are compared with one of them.  Where a bucket
-still holds texts of several groups, those that agree in a second band too are
-compared with a few members of other groups.  Texts left without a link are
-then compared with more, found by other second bands.
+Most links of a band's bucket are found without comparing all its pairs.  First
+all are compared with one of them.  Where a bucket still holds texts of several
+groups, those that agree in a second band too are compared with a few members of
+other groups.  The texts of buckets that are still divided are then settled
+exactly: similar sets share one of their rarest shingles, so all pairs of
+different groups that do, and whose sets can be similar enough, are compared.
 
 Texts with the same shingles are one node from the start.  A text of fewer than
 five words is a single shingle.  Null texts count as empty, and all texts
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vialake.llm.tables import keep
@@ -39,10 +40,10 @@ SIMILARITY = 0.8
 #: Texts as similar as SIMILARITY share no band with a chance of 3 in a million.
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Members of a bucket of two bands that those of other groups are compared with, and that unlinked ones are.
-DRAWN, DRAWN_AGAIN = 6, 6
-#: How far the second band is behind the first: for all, and for unlinked ones.
-BEHIND, BEHIND_AGAIN = 1, (3, 7, 12)
+#: Members of a bucket of two bands that those of other groups are compared with.
+DRAWN = 6
+#: Texts with the same rare shingle that one task compares with the others.
+SALTED = 500
 #: Bytes of text hashed together.
 BLOCK_BYTES = 500_000
 
@@ -167,17 +168,35 @@ def _drawn_pairs(members: DataFrame, buckets: DataFrame, draws: int, *by: str) -
     return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
 
 
-def _divided(buckets: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members of buckets with several labels: ``node``, ``label``, and keys of the band with others, ``closer`` and ``again``."""
+def _divided(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key``, ``node`` and ``label`` of the members of buckets with several labels."""
     labelled = buckets.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
     several = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-    members = labelled.join(several.select("key"), "key", "left_semi").join(sets.select("node", "keys"), "node")
+    return labelled.join(several.select("key"), "key", "left_semi")
 
-    def with_band(behind: int) -> Column:
-        at = (F.array_position("keys", F.col("key")) - 1 + behind) % BANDS
-        return F.xxhash64("key", F.get("keys", at.cast("int")))
 
-    return members.select("node", "label", with_band(BEHIND).alias("closer"), F.array(*map(with_band, BEHIND_AGAIN)).alias("again"))
+def _rare_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of ``members`` with different labels whose sets can be similar enough.
+
+    With shingles in order of rarity, the first that two sets share has all other
+    shared ones behind it, in both.  So it stands early, and what is left must do.
+    """
+    shingles = members.join(sets, "node").select("node", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times"))
+    by_rarity = Window.partitionBy("node").orderBy("times", "shingle")
+    ranked = shingles.join(times, "shingle").withColumn("left", F.col("size") - F.row_number().over(by_rarity) + 1)
+    early = keep(ranked.where((F.col("times") > 1) & (F.col("left") + 1e-6 >= similarity * F.col("size"))), "rare_shingles")
+    parts = F.ceil(F.col("times") / SALTED).cast("int")
+    a = early.select("shingle", F.pmod(F.xxhash64("node"), parts).cast("int").alias("part"), F.struct("size", "node", "label", "left").alias("a"))
+    b = early.select("shingle", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.struct("size", "node", "label", "left").alias("b"))
+    # The smaller set is ``a``; so many shingles must be shared at least.
+    a = a.where(F.col("a.left") + 1e-6 >= 2 * similarity / (1 + similarity) * F.col("a.size"))
+    shared = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size"))
+    smaller = F.struct("a.size", "a.node") < F.struct("b.size", "b.node")
+    fits = (F.col("a.label") != F.col("b.label")) & smaller & (F.least("a.left", "b.left") + 1e-6 >= shared)
+    a, b = a.toDF("shingle_a", "part_a", "a"), b.toDF("shingle_b", "part_b", "b")
+    same = (F.col("shingle_a") == F.col("shingle_b")) & (F.col("part_a") == F.col("part_b"))
+    return a.join(b, same & fits).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -219,12 +238,12 @@ def group_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     sets = keep(sets.dropDuplicates(["node"]), "shingles")
     single = buckets.withColumn("label", F.col("node"))
     links = keep(_linked(_drawn_pairs(single, single, 1), sets, similarity), "links")
-    divided = keep(_divided(buckets, connected_components(links), sets), "divided_buckets")
-    closer = divided.select("node", "label", F.col("closer").alias("key"))
+    divided = _divided(buckets, connected_components(links)).join(sets.select("node", "keys"), "node")
+    next_band = F.get("keys", (F.array_position("keys", F.col("key")) % BANDS).cast("int"))
+    closer = keep(divided.select("node", "label", F.xxhash64("key", next_band).alias("key")), "divided_buckets")
     links = links.unionAll(keep(_linked(_drawn_pairs(closer, closer, DRAWN, "key"), sets, similarity), "links"))
-    again = divided.select("node", F.col("node").alias("label"), F.explode("again").alias("key"))
-    rest = again.join(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_anti")
-    more = _linked(_drawn_pairs(rest, again, DRAWN_AGAIN, "key"), sets, similarity)
+    members = keep(_divided(buckets, connected_components(links)).select("node", "label").distinct(), "divided_texts")
+    more = _linked(_rare_pairs(members, sets.select("node", "shingles"), similarity), sets, similarity)
     labels = connected_components(links.unionAll(more))
     placed = signed.select("doc_id", "row", "node").join(labels, "node", "left")
     placed = placed.select("doc_id", "row", F.coalesce("label", "node").alias("label"))
