@@ -255,6 +255,7 @@ def learn_mixing(counted: DataFrame, counts: np.ndarray) -> BitModel:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
 
     rows = counted.mapInArrow(train, "at long, value double").groupBy("at").agg(F.sum("value")).orderBy("at").toArrow()
+    shared.destroy()  # every executor has a copy of the tables on its disk
     values = rows.column(1).to_numpy()
     if len(values) and values[-1] > 0:
         model.weights = (values[:size] / values[-1]).reshape(_GATES, -1).astype(np.float32)
