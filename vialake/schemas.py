@@ -96,6 +96,44 @@ LOCALITIES = T.StructType(
     ]
 )
 
+#: The common layer: one typed row for each distinct staging row, partitioned by the last column.
+COMMON = T.StructType(
+    [
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("event_ts", T.TimestampNTZType()),
+        T.StructField("progress", T.IntegerType()),
+        T.StructField("localidad_actual", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+
+#: The latest position of each vehicle.
+LIVE_STATUS = T.StructType(
+    [
+        T.StructField("vehicle_id", T.StringType()),
+        T.StructField("trip_id", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("event_ts", T.TimestampNTZType()),
+        T.StructField("progress", T.StringType()),
+        T.StructField("localidad_actual", T.StringType()),
+    ]
+)
+
+#: Topic records after validation, partitioned by the last column.
+VALIDATED = T.StructType(
+    [
+        *TOPIC_RECORD.fields,
+        T.StructField("bad_fields", T.ArrayType(T.StringType())),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
+
 #: The part of a routing response the replay uses.
 ROUTE_DOCUMENT = T.StructType(
     [
