@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from vialake import schemas
 from vialake.functions.geo import haversine_km, locality_label
@@ -23,6 +22,7 @@ from vialake.session import checkpoint_root, run_folder
 from vialake.sources.layers import read_layer, read_layer_stream, write_layer_stream
 from vialake.sources.localities import read_localities
 from vialake.sources.tables import read_table, table_path
+from vialake.sources.versions import read_if_there
 from vialake.streaming.runner import AVAILABLE_NOW, run_until_caught_up, run_until_done
 
 #: Grid of the approximate lookup: the exact grid whose leaves also drop
@@ -65,11 +65,8 @@ def prepare_locality_index(
     """
     path = index_folder(spark, localities, spec, root)
     if not rebuild:
-        try:
-            builds = spark.read.schema("build string, built_at timestamp").parquet(f"{path}/builds")
-            newest = builds.orderBy(F.desc("built_at"), "build").first()
-        except AnalysisException:
-            newest = None
+        builds = read_if_there(spark, f"{path}/builds", "build string, built_at timestamp")
+        newest = builds.orderBy(F.desc("built_at"), "build").first() if builds is not None else None
         if newest:
             return LocalityIndex.load(spark, f"{path}/{newest['build']}", spec)
     build = uuid.uuid4().hex

@@ -18,14 +18,17 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Writing a layer costs time per file, not per byte: a small batch is still spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
-def build_session(master: str = "local[*]", app: str = "vialake", **conf: str) -> SparkSession:
-    """A session with the recommended settings plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "vialake", **conf: str) -> SparkSession:
+    """A session with the recommended settings plus ``conf``; without ``master`` on the cluster it was submitted to."""
+    builder = SparkSession.builder.appName(app)
+    builder = builder.master(master) if master else builder
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
