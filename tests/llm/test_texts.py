@@ -171,3 +171,28 @@ def test_empty_tables(spark, docs):
     from pyspark.sql import functions as F
 
     assert lm_scoring.score_texts(none.withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_languages_equal_a_plain_version(spark):
+    texts = [("a", "the cat and the hat sat on that mat"), ("b", "el gato y la gata están en la mata"), ("a", "then the cat"), ("b", "la gata")]
+    model = language.learn_languages(spark.createDataFrame(texts, "lang string, text string"))
+    table = dict(zip(model.rows, model.logs[list(model.rows.values())]))
+
+    def plain(text):
+        total, letters = np.zeros(2), "".join(c if c.isalpha() else " " for c in text.lower())
+        for word in letters.split():
+            if word in table:
+                total += table[word]
+                continue
+            for n in (4, 3, 2, 1):
+                marked = f"<{word}>" if n > 1 else word
+                known = [table[g] for i in range(len(marked) - n + 1) if (g := " " + marked[i : i + n]) in table]
+                if known:
+                    total += np.mean(known, axis=0)
+                    break
+        return ["a", "b"][int(total.argmax())] if letters.split() else "und", 1 / np.exp(total - total.max()).sum() if letters.split() else 0
+
+    odd = ["½ ² ⅷ 12_3", "m² gat½cat", "thecatthatsat " * 30_000, "z" * 250 + "gato" * 100_000, "Gata the, el hat", ""]
+    for text in [*odd, *(t for _, t in texts)]:
+        got = model.predict(text)
+        assert got[0] == plain(text)[0] and got[1] == pytest.approx(plain(text)[1])

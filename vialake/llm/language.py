@@ -20,11 +20,13 @@ do all texts if no training document has a language.  Documents without a
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +45,56 @@ FITS = 0.5
 #: One labelled document in so many shows how well its language's documents fit.
 FITTED = 50
 
+#: Runs of letters, and of numerals that Python also takes for parts of words.
 _WORD = re.compile(r"[^\W\d_]+")
-_CACHED_WORDS = 100_000
+_LETTERS = regex.compile(r"\p{L}+")
+#: Unseen words that a worker remembers, and words of a text that are added up at a time.
+_REMEMBERED, _AT_ONCE = 100_000, 50_000
 _PREDICTION = "struct<lang_pred: string, score: double>"
 
 
+def words_of(text: str | None) -> list[str]:
+    """The runs of letters of a text, in lower case."""
+    words = _WORD.findall(text.lower()) if text else []
+    if words and not text.isascii() and not all(map(str.isalpha, words)):
+        return [letters for w in words for letters in ((w,) if w.isalpha() else _LETTERS.findall(w))]
+    return words
+
+
+def sum_rows(table: np.ndarray, rows: list[int]) -> np.ndarray:
+    """The sum of the given rows, some of which may repeat; takes a bounded number of them at a time."""
+    parts = [table.take(rows[i : i + _AT_ONCE], axis=0).sum(axis=0) for i in range(0, len(rows), _AT_ONCE)]
+    return parts[0] if len(parts) == 1 else np.sum(parts, axis=0) if parts else np.zeros(table.shape[1])
+
+
+class _Sums:
+    """Adds up what words stand for: rows of a table, to which unseen words are added as they come."""
+
+    def __init__(self, rows: dict[str, int], known: np.ndarray, unseen: Callable[[str], np.ndarray]) -> None:
+        self.rows, self.known, self.unseen = rows, len(known), unseen
+        self.values = np.concatenate([known, np.zeros((_REMEMBERED, known.shape[1]))])
+        self.more: dict[str, int] = {}
+
+    def _row(self, word: str) -> int:
+        at = self.more.get(word)
+        if at is None:
+            at = self.more[word] = self.known + len(self.more)
+            self.values[at] = self.unseen(word)
+        return at
+
+    def of(self, words: list[str]) -> np.ndarray:
+        total = np.zeros(self.values.shape[1])
+        for start in range(0, len(words), _AT_ONCE):
+            some = words[start : start + _AT_ONCE]
+            if len(self.more) + len(some) > _REMEMBERED:
+                self.more.clear()
+            rows = list(map(self.rows.get, some))
+            if None in rows:
+                rows = [self._row(w) if at is None else at for w, at in zip(some, rows)]
+            total += sum_rows(self.values, rows)
+        return total
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language of known words and n-grams; these are marked by a leading space.
@@ -60,60 +107,48 @@ class LanguageModel:
     logs: np.ndarray
     common: np.ndarray
     usual: dict[str, float] = field(default_factory=dict)
-    _cache: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def _unseen(self, word: str) -> np.ndarray:
-        marked = f"<{word}>"
-        share = np.zeros(len(self.languages))
+    def _known_ngrams(self, word: str, n: int) -> list[int]:
+        """Rows of a word's known n-grams."""
+        text = f"<{word}>" if n > 1 else word
+        found = map(self.rows.get, [" " + text[i : i + n] for i in range(len(text) - n + 1)])
+        return [at for at in found if at is not None]
+
+    def _unseen_logs(self, word: str) -> np.ndarray:
         for n in range(LONGEST_NGRAM, 0, -1):
-            text = marked if n > 1 else word
-            found = [self.rows[g] for i in range(len(text) - n + 1) if (g := " " + text[i : i + n]) in self.rows]
-            if found:
-                if n == LONGEST_NGRAM:
-                    share = self.common[found].sum(axis=0) / (len(text) - n + 1)
-                return np.stack([self.logs[found].mean(axis=0), share])
-        return np.zeros((2, len(self.languages)))
-
-    def score(self, word: str) -> np.ndarray:
-        """Log frequency of a word by language, and how much of it is common there."""
-        at = self.rows.get(word)
-        return self._unseen(word[:200]) if at is None else np.stack([self.logs[at], self.common[at]])
-
-    def forget(self) -> None:
-        """Drop the remembered scores of words."""
-        self._cache.clear()
-
-    def _total(self, text: str | None) -> tuple[np.ndarray, int]:
-        """Sums of the words' scores, and the number of words."""
-        words = _WORD.findall(text.lower()) if text and self.languages else []
-        if not words:
-            return np.zeros((2, len(self.languages))), 0
-        scores = list(map(self._cache.get, words))
-        for i, found in enumerate(scores):
-            if found is None:
-                scores[i] = self._cache.get(words[i])
-                if scores[i] is None:
-                    if len(self._cache) >= _CACHED_WORDS:
-                        self._cache.clear()
-                    scores[i] = self._cache[words[i]] = self.score(words[i])
-        return np.array(scores).sum(axis=0), len(words)
+            if found := self._known_ngrams(word, n):
+                return sum_rows(self.logs, found) / len(found)
+        return np.zeros(len(self.languages))
+
+    def _unseen_share(self, word: str) -> np.ndarray:
+        return sum_rows(self.common, self._known_ngrams(word, LONGEST_NGRAM)) / max(len(word) + 3 - LONGEST_NGRAM, 1)
+
+    @cached_property
+    def _logs(self) -> _Sums:
+        return _Sums(self.rows, self.logs, self._unseen_logs)
+
+    @cached_property
+    def _shares(self) -> _Sums:
+        return _Sums(self.rows, self.common, self._unseen_share)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood."""
-        (total, _), words = self._total(text)
-        if not words:
+        words = words_of(text)
+        if not words or not self.languages:
             return UNKNOWN, 0.0
+        total = self._logs.of(words)
         likelihood = np.exp(total - total.max())
         best = int(likelihood.argmax())
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
     def fit(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and how well the text fits it: about 1 if as well as others do."""
-        (total, common), words = self._total(text)
-        if not words:
+        words = words_of(text)
+        if not words or not self.languages:
             return UNKNOWN, 0.0
-        best = int(total.argmax())
-        return self.languages[best], float(common[best] / words / self.usual.get(self.languages[best], 1.0))
+        best = int(self._logs.of(words).argmax())
+        share = self._shares.of(words)[best] / len(words)
+        return self.languages[best], float(share / self.usual.get(self.languages[best], 1.0))
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
@@ -165,7 +200,6 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
         for texts in batches:
             found = [shared.value.predict(t.as_py()) for t in texts]
             languages, scores = zip(*found) if found else ((), ())
-            shared.value.forget()  # what comes next in this worker may need the memory
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     return F.arrow_udf(predict, _PREDICTION)(text)
@@ -179,7 +213,6 @@ def fit_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Col
         for texts in batches:
             found = [shared.value.fit(t.as_py()) for t in texts]
             languages, fits = zip(*found) if found else ((), ())
-            shared.value.forget()  # what comes next in this worker may need the memory
             yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(fits, pa.float64())], ["lang_pred", "fit"])
 
     return F.arrow_udf(fit, "struct<lang_pred: string, fit: double>")(text)
