@@ -146,3 +146,9 @@ def test_queries_outside_clusters_have_all_neighbours():
     assert (found >= 0).all()
     few, _ = multi_index.search(rotation, longest, 20, radius, x[600:], rows[600:], x[600:], rows[600:], rows[600:])
     assert ((few >= 0).sum(axis=1) == 11).all()
+
+
+def test_searches_can_be_counted(spark, sf0001):
+    for search in (multi_index.embedding_neighbours, cover_tree.embedding_products):
+        found = search(spark, sf0001)
+        assert found.count() == len(found.collect()) > 0

@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vialake.llm.tables import keep
+
 #: Vectors and queries in a block, about.
 BLOCK_VECTORS = 8_000
 BLOCK_QUERIES = 4_000
@@ -45,6 +47,8 @@ def nearest(
     and their scores; ``own`` and ``rows`` number the rows of either side.
     Higher scores come first, then smaller ``vec_id``s.
     """
+    # Written apart: both sides of the cogroup would else be one table, from which Spark drops columns of either.
+    queries = keep(queries.select("vec_id", "row", "embedding"), "vector_queries")
     vector_blocks = max(1, -(-vectors.count() // BLOCK_VECTORS))
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
