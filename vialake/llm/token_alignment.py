@@ -7,8 +7,9 @@ last token.  Groups are thus the smallest runs of bytes at whose ends both
 tokenizers end a token.  Each overlap is a link; links are counted by pair of ids
 over all documents, and each document's links are then looked up in these counts.
 
-Neither tokenizer joins a space to what stands before it, so texts are cut there and
-every distinct piece is aligned once for as long as a worker remembers it.  The counts
+Neither tokenizer joins a space to what stands before it, nor a punctuation mark to a
+letter, so texts are cut there and every distinct piece is aligned once for as long as a
+worker remembers it.  The counts
 of pairs are broadcast in parts of at most ``PAIRS``, each adding what it knows.
 
 The first tokenizer is a byte-level one of the ``tokenizers`` library, the second a
@@ -43,11 +44,15 @@ BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Pairs of ids whose counts are broadcast at once.
 PAIRS = 3_000_000
 #: Pieces of text that a worker remembers, about, and characters of texts that it aligns at a time.
-REMEMBERED = 200_000
-BLOCK_CHARACTERS = 1_000_000
-
-#: A space and what follows up to the next space, or further where white space stands before that.
-_PIECE = re.compile(r" [^ ]*(?:(?<=[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]) [^ ]*)*")
+REMEMBERED = 600_000
+BLOCK_CHARACTERS = 2_000_000
+
+#: Texts are cut before a space that follows no white space, and before a punctuation mark that follows a letter.
+_PIECE = re.compile(
+    r"(?s:.)[^ .,;:!?]*"
+    r"(?:(?:(?<=[\t-\r \x85\xa0  -     　]) |(?<![A-Za-zÀ-ÖØ-öø-ÿ])[.,;:!?])[^ .,;:!?]*)*"
+)
+_JOINED = re.compile(r"[^▁]▁|[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]|\n")
 _TOTALS = ["n_a", "n_b", "n_groups", "n_links"]
 _COUNTED = ["n_best", "count_sum"]
 
@@ -74,9 +79,10 @@ def last_of_group(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, n
 
 
 class Aligner:
-    """Both tokenizers, and the alignment of the pieces of text seen lately."""
+    """Both tokenizers, and the alignment of the pieces of text seen lately; ``written`` tells whether to keep it as text."""
 
-    def __init__(self, byte_tokenizer: str, piece_model: bytes) -> None:
+    def __init__(self, byte_tokenizer: str, piece_model: bytes, written: bool) -> None:
+        self.written = written
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.a = Tokenizer.from_str(byte_tokenizer)
         self.a.encode_special_tokens = True
@@ -87,8 +93,8 @@ class Aligner:
         vocabulary = sorted(self.a.get_vocab().items(), key=lambda t: t[1])
         self.a_bytes = [bytes(byte_of[c] for c in t) if all(c in byte_of for c in t) else t.encode() for t, _ in vocabulary]
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("the piece model joins spaces to what stands before them")
+        if any(_JOINED.search(p) for p in pieces):
+            raise ValueError("the piece model joins what texts are cut between")
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
@@ -114,9 +120,8 @@ class Aligner:
 
     def _align(self, pieces: list[str]) -> None:
         a = [e.ids for e in self.a.encode_batch(pieces, add_special_tokens=False)]
-        b = self.b.encode([p[1:] for p in pieces], num_threads=1)
-        space = [self.b.piece_to_id("▁")]
-        b = [ids if p != " " else space for p, ids in zip(pieces, b)]
+        # The space that the model adds and the line end stay tokens of their own.
+        b = [ids[2:] for ids in self.b.encode(["\n" + p for p in pieces], num_threads=1)]
         raw = [p.encode() for p in pieces]
         exact = [
             b"".join(map(self.a_bytes.__getitem__, x)) == t == b"".join(map(self.b_bytes.__getitem__, y)) for t, x, y in zip(raw, a, b)
@@ -134,8 +139,9 @@ class Aligner:
         groups = np.bincount(b_of[b_last == np.arange(len(b_last))], minlength=len(pieces))
         n_links = np.bincount(a_of, overlaps, len(pieces)).astype(np.int64)
 
-        self.rows.update(zip(pieces, range(len(self.texts), len(self.texts) + len(pieces))))
-        self.texts += self._written(a_ids, a_last, b_ids, b_last, groups)
+        self.rows.update(zip(pieces, range(len(self.exact), len(self.exact) + len(pieces))))
+        if self.written:
+            self.texts += self._written(a_ids, a_last, b_ids, b_last, groups)
         self.exact = np.append(self.exact, exact)
         self.totals = np.concatenate([self.totals, np.column_stack([a_sizes, b_sizes, groups, n_links])])
         self.links = np.append(self.links, links)
@@ -185,14 +191,15 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return running[ends] - running[ends - sizes]
 
 
-_LOADED: dict[int, Aligner] = {}
+_LOADED: dict[tuple[int, bool], Aligner] = {}
 
 
-def _aligner(files: Broadcast) -> Aligner:
-    """The worker's aligner, kept with what it remembers for the next tasks."""
-    key = hash(files.value)
+def _aligner(files: Broadcast, written: bool) -> Aligner:
+    """The worker's aligner, kept with what it remembers for the next tasks of the same kind."""
+    key = hash(files.value), written
     if key not in _LOADED:
-        _LOADED[key] = Aligner(*files.value)
+        _LOADED.clear()
+        _LOADED[key] = Aligner(*files.value, written)
     return _LOADED[key]
 
 
@@ -212,7 +219,7 @@ def count_pairs(docs: DataFrame, files: Broadcast) -> DataFrame:
     """``pair`` (the A id times 2**32, plus the B id), ``n`` links of it in all ``docs``, and whether it is its B id's ``best``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, times = _aligner(files), np.zeros(0, np.int64)
+        aligner, times = _aligner(files, False), np.zeros(0, np.int64)
 
         def counted() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in aligner.pair_counts(times)], ["pair", "n"])
@@ -224,7 +231,7 @@ def count_pairs(docs: DataFrame, files: Broadcast) -> DataFrame:
                 times = np.zeros(0, np.int64)
             rows, sizes = aligner.rows_of(texts)
             good = _sums(~aligner.exact[rows][:, None].astype(bool), sizes)[:, 0] == 0
-            more = np.bincount(rows[np.repeat(good, sizes)], minlength=len(aligner.texts))
+            more = np.bincount(rows[np.repeat(good, sizes)], minlength=len(aligner.exact))
             more[: len(times)] += times
             times = more
         yield counted()
@@ -262,7 +269,7 @@ def _align_with(docs: DataFrame, files: Broadcast, pairs: DataFrame) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast((os.urandom(8).hex(), *columns))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(files)
+        aligner = _aligner(files, True)
         for batch, texts in _blocks(batches):
             if len(aligner.rows) > REMEMBERED:
                 aligner.forget()
