@@ -91,6 +91,10 @@ def test_plans_are_as_short_as_brute_force():
         used = Counter(x for f in plan for x in f.lengths * f.sequences)
         assert used == Counter(items) and all(sum(f.lengths) <= 20 for f in plan)
         assert sum(f.sequences for f in plan) == _fewest(sorted(items, reverse=True), 20)
+    for _ in range(25):
+        items = random.integers(8, 60, 12).tolist()
+        assert sum(f.sequences for f in packing.plan_sequences(dict(Counter(items)), 100)) == _fewest(sorted(items, reverse=True), 100)
+    assert sum(f.sequences for f in packing.plan_sequences(dict(Counter([50, 41, 39, 35, 35, 30, 27, 23, 20])), 100)) == 3
     assert packing.plan_sequences({}, 20) == []
 
 

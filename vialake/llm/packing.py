@@ -16,8 +16,9 @@ Repeated rows are packed as often as they occur.  No documents, no rows.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,21 +78,10 @@ def _best_pair(stock: _Stock, free: int, taken: Counter) -> tuple[int, ...]:
     return (int(first[at]), int(second[at])) if second[at] else (int(first[at]),)
 
 
-def fillings(stock: _Stock, capacity: int) -> list[tuple[int, ...]]:
-    """Undominated ways to fill a sequence around the longest piece, least waste first.
-
-    A filling is dominated if another one wastes no more with fewer, longer
-    pieces: those left over are then the shorter ones, which fit anywhere.
-    """
+def _best_fit(stock: _Stock, capacity: int) -> tuple[int, ...]:
+    """A filling around the longest piece that wastes little, found by one pass over ever shorter pieces."""
     largest = int(stock.lengths[0])
-    found: dict[int, tuple[int, ...]] = {}
-
-    def note(lengths: tuple[int, ...]) -> int:
-        waste = capacity - sum(lengths)
-        if waste not in found or len(lengths) < len(found[waste]):
-            found[waste] = lengths
-        return waste
-
+    found: list[tuple[int, ...]] = []
     chosen, taken = (largest,), Counter([largest])
     while True:
         free = capacity - sum(chosen)
@@ -99,19 +89,102 @@ def fillings(stock: _Stock, capacity: int) -> list[tuple[int, ...]]:
         while longest and stock.counts[longest] <= taken[longest]:
             longest = int(stock.fits[longest - 1])
         if not longest:
-            note(chosen)
+            found.append(chosen)
             break
         if free <= 2 * longest or len(chosen) == 1:
             relevant = Counter({x: n for x, n in taken.items() if x <= free})
-            if note(chosen + _best_pair(stock, free, relevant)) == 0:
+            found.append(chosen + _best_pair(stock, free, relevant))
+            if sum(found[-1]) == capacity:
                 break
         chosen += (longest,)
         taken[longest] += 1
-    best: list[tuple[int, ...]] = []
-    for waste in sorted(found):
-        if not best or len(found[waste]) < len(best[-1]):
-            best.append(found[waste])
-    return best
+    return min(found, key=lambda lengths: (capacity - sum(lengths), len(lengths)))
+
+
+def _adding_up(lengths: list[int], counts: list[int], total: int) -> Callable[[int], Iterator[tuple[int, ...]]]:
+    """A function that lists all choices of pieces that add up to a sum of at most ``total``, longest pieces first."""
+    # Bit s of reach[i]: some of the pieces from the i-th length on add up to s.
+    reach = [1]
+    for length, n in zip(reversed(lengths), reversed(counts)):
+        sums, step = reach[-1], 1
+        n = min(n, total // length)
+        while n > 0:
+            sums |= sums << length * min(step, n)
+            n -= step
+            step *= 2
+        reach.append(sums & (1 << total + 1) - 1)
+    reach.reverse()
+
+    def choices(left: int, i: int = 0) -> Iterator[tuple[int, ...]]:
+        if left == 0:
+            yield ()
+        while left and reach[i] >> left & 1:
+            for n in range(min(counts[i], left // lengths[i]), 0, -1):
+                rest = left - n * lengths[i]
+                if reach[i + 1] >> rest & 1:
+                    for others in choices(rest, i + 1):
+                        yield (lengths[i],) * n + others
+            i += 1
+
+    return choices
+
+
+def _dominated(others: tuple[int, ...], waste: int, spare: int) -> bool:
+    """Whether a spare piece could replace some of ``others``, or none, and leave less waste or fewer pieces.
+
+    The pieces replaced fit where the spare one would have gone, so no packing
+    gets longer by that.  Bit s of ``spare``: a piece of length s is left over.
+    """
+    one, more = 1, 0  # sums of at most one of the pieces, and of several
+    for x in others:
+        more |= (more | one & ~1) << x
+        one |= 1 << x
+    # One piece, or none, must make way for a longer one; several may for one as long as they.
+    longer = _spread(one << 1, waste - 1) if waste else 0
+    return bool((_spread(more, waste) | longer) & spare)
+
+
+def _spread(bits: int, by: int) -> int:
+    """``bits`` and all their shifts by up to ``by``."""
+    done = 0
+    while done < by:
+        step = min(done + 1, by - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def fillings(stock: _Stock, capacity: int, room: Callable[[], float]) -> Iterator[Filling | None]:
+    """Ways to fill sequences around the longest piece: a good one at once, then all undominated ones, least waste first.
+
+    Ends where the waste exceeds ``room()``.  None stands for a filling that was
+    looked at and is dominated.  Each filling is tried for as many sequences as
+    there are pieces for, then for one.
+    """
+
+    def tried(lengths: tuple[int, ...]) -> Iterator[Filling]:
+        most = min(int(stock.counts[x]) // n for x, n in Counter(lengths).items())
+        for times in sorted({most, 1}, reverse=True):
+            if times * (capacity - sum(lengths)) <= room():
+                yield Filling(lengths, times)
+
+    first = _best_fit(stock, capacity)
+    yield from tried(first)
+    largest = int(stock.lengths[0])
+    free = capacity - largest
+    left = {int(x): int(stock.counts[x]) - (x == largest) for x in stock.lengths if x <= free}
+    left = {x: n for x, n in left.items() if n}
+    choices = _adding_up(list(left), list(left.values()), free)
+    for waste in range(free + 1):
+        if waste > room():
+            return
+        for others in choices(free - waste):
+            used = Counter(others)
+            spare = sum(1 << x for x, n in left.items() if n > used[x])
+            if _dominated(others, waste, spare):
+                yield None
+            elif sorted(others) != sorted(first[1:]):
+                yield from tried((largest, *others))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> list[Filling]:
@@ -127,43 +200,43 @@ def plan_sequences(counts: dict[int, int], capacity: int, steps: int = SEARCH_ST
     stock._find()
     lengths = np.arange(capacity + 1)
     total = int((stock.counts * lengths).sum())
+    if not total:
+        return []
     least = max(-(-total // capacity), int(stock.counts[lengths * 2 > capacity].sum()))
-    best: list[Filling] | None = None
-    best_size = 0
+    best: list[Filling] = []
+    best_size = math.inf
     path: list[Filling] = []
     used = waste = 0
-    open_levels: list[list[tuple[int, ...]]] = []
-    while True:
-        if len(stock.lengths) == 0:
-            if best is None or used < best_size:
-                best, best_size = list(path), used
-            if best_size <= least:
-                break
-        allowed = (best_size - 1) * capacity - total if best is not None else None
-        if len(stock.lengths) and (allowed is None or waste <= allowed):
-            open_levels.append(fillings(stock, capacity)[::-1])
-        else:
-            open_levels.append([])
-        if best is not None and steps <= 0:
-            break
-        while open_levels and not open_levels[-1]:
-            open_levels.pop()
-            if path and len(path) > len(open_levels) - 1 and open_levels:
-                last = path.pop()
-                stock.take(last, -1)
-                used -= last.sequences
-                waste -= last.sequences * (capacity - sum(last.lengths))
-        if not open_levels:
-            break
-        chosen = open_levels[-1].pop()
-        times = min(int(stock.counts[x]) // n for x, n in Counter(chosen).items())
-        filling = Filling(chosen, times)
-        stock.take(filling)
-        path.append(filling)
-        used += times
-        waste += times * (capacity - sum(chosen))
+
+    def room() -> float:
+        return (best_size - 1) * capacity - total - waste
+
+    open_levels = [fillings(stock, capacity, room)]
+    while open_levels and best_size > least and (steps > 0 or not best):
         steps -= 1
-    return best or []
+        try:
+            filling = next(open_levels[-1])
+        except StopIteration:
+            open_levels.pop()
+            back = bool(path)
+        else:
+            if filling is None:
+                continue
+            stock.take(filling)
+            path.append(filling)
+            used += filling.sequences
+            waste += filling.sequences * (capacity - sum(filling.lengths))
+            back = not len(stock.lengths)
+            if back and used < best_size:
+                best, best_size = list(path), used
+            elif not back:
+                open_levels.append(fillings(stock, capacity, room))
+        if back:
+            last = path.pop()
+            stock.take(last, -1)
+            used -= last.sequences
+            waste -= last.sequences * (capacity - sum(last.lengths))
+    return best
 
 
 def _places(plan: list[Filling]) -> dict[str, np.ndarray]:
