@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from conftest import data_dir
 from vialake.llm import bpe, language, lm_scoring, packing, token_files
 
 DOCS = "doc_id long, text string, ids string"
@@ -130,6 +131,18 @@ def test_scores_depend_on_the_order_of_words(spark):
     assert scores[20] == pytest.approx(scores[0]) and scores[20] > scores[21] + 3
 
 
+def test_held_out_texts_score_better_than_by_word_counts(spark):
+    # Unlike the model, word counts give unseen words without spelling them, so a small corpus would favour them.
+    found = lm_scoring.score_corpus(spark, f"{data_dir()}/sf0.1").where("held_out").collect()
+    assert sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
+
+
+def test_the_word_so_far_ends_at_a_space():
+    runs = np.array([int.from_bytes(t) for t in (b"a cats", b"cat s", b"cat  ", b"wordings", b"\0\0as")], np.uint64)
+    want = [int.from_bytes(t) for t in (b"cat", b"", b"", b"ording", b"a")]
+    assert lm_scoring.word_so_far(runs).tolist() == want
+
+
 def test_remembered_runs_do_not_change_scores():
     random = np.random.default_rng(4)
     counts = random.integers(0, 5, (len(lm_scoring.ORDERS), 2, lm_scoring.SLOTS)).astype(np.float32)

@@ -2,8 +2,8 @@
 
 A text's bytes are its words, lower-cased from A to Z and parted by single
 spaces, and an end.  Each bit is predicted by several models, each from counts
-under the hash of the preceding bytes that it looks at, across the bounds of
-words.  A logistic mixer combines their predictions with weights chosen by the
+under the hash of the preceding bytes that it looks at: a fixed number, across
+the bounds of words, or those of the word so far.  A logistic mixer combines their predictions with weights chosen by the
 bit's place and by how much the longer contexts have seen; it learns online,
 with a bit's own occurrence taken out of the counts.  Last, an adaptive map
 corrects each mixed probability by how often bits predicted so have been 1.  A
@@ -34,21 +34,26 @@ from vialake.llm.language import held_out
 from vialake.llm.tables import keep
 from vialake.sources.tables import read_table
 
-#: Preceding bytes that each model looks at, at most ``REACH``.
-ORDERS = (0, 1, 2, 3, 4, 6)
+#: Preceding bytes that each model looks at, less than ``REACH``; ``WORD``: those of the word so far.
+WORD = -1
+ORDERS = (WORD, 1, 2, 3, 4, 6)
 REACH = 7
-SLOTS = 1 << 20
+#: Bytes of the word so far that its model looks at, at most.
+WORD_BYTES = 6
+SLOTS = 1 << 21
 #: Characters of text whose words are looked up together.
 BLOCK_CHARACTERS = 30_000_000
 #: Bytes of text cut into runs together, and runs that are predicted as one array.
 SLICE_BYTES, SLICE_RUNS = 4_000_000, 40_000
+#: Runs that the mixer learns from at a time.
+STEP_RUNS = 1_000
 #: Distinct runs that a task holds before it passes their counts on, and whose scores it remembers.
 HELD_RUNS = 1 << 22
 #: The training texts' rest: one document in ``FOLDS`` is kept aside.
 FOLDS, FOLD = 7, 2
 
 _END = b""  # no word is empty
-_GATES = 8 * (len(ORDERS) + 1)
+_GATES = 2 * 8 * (len(ORDERS) + 1)
 _STEPS = 33  # of the adaptive map, over log odds from -8 to 8
 _COUNT_SLICE = 1 << 15
 
@@ -64,13 +69,23 @@ def runs(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ends = np.cumsum([len(t) for t in spelled])
     raw = b"".join(bytes(REACH) + t for t in spelled)  # nothing of one text precedes another
     every = np.ndarray(len(raw) - REACH, ">u8", raw, strides=1)
-    reach = np.uint64((1 << 8 * (max(ORDERS) + 1)) - 1)
+    reach = np.uint64((1 << 8 * (max(*ORDERS, WORD_BYTES) + 1)) - 1)
     for at in range(0, ends[-1], SLICE_BYTES):
         place = np.arange(at, min(at + SLICE_BYTES, ends[-1]))
         text = np.searchsorted(ends, place, side="right")
         yield every[place + REACH * text].astype(np.uint64) & reach, text
 
 
+def word_so_far(run: np.ndarray) -> np.ndarray:
+    """The bytes before each run's last one that belong to the same word."""
+    before = run >> np.uint64(8)
+    kept = np.full(len(run), (1 << 8 * WORD_BYTES) - 1, np.uint64)
+    for i in reversed(range(WORD_BYTES)):
+        byte = before >> np.uint64(8 * i) & np.uint64(255)
+        kept[byte == ord(" ")] = (1 << 8 * i) - 1
+    return before & kept
+
+
 def contexts(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each model for the 8 bits of each run's last byte, and the bits."""
     bits = np.unpackbits((run & np.uint64(255)).astype(np.uint8)[:, None], axis=1)
@@ -82,7 +97,7 @@ def contexts(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     partial *= np.uint32(0x85EBCA77)
     slots = np.empty((len(ORDERS), len(run), 8), np.int32)
     for i, order in enumerate(ORDERS):
-        before = run >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
+        before = word_so_far(run) if order == WORD else run >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
         hashed = (before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
         mixed = (hashed[:, None] ^ partial) * np.uint32(0xC2B2AE3D)
         slots[i] = (mixed ^ mixed >> np.uint32(15)) % np.uint32(SLOTS)
@@ -127,11 +142,12 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
 
 
-def bits_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slots and bits of the last bytes of counted runs, and how often each occurs."""
-    for batch in batches:
-        if batch.num_rows:
-            times = batch.column("times").to_numpy().astype(np.float32)
+def bits_of(batches: Iterator[pa.RecordBatch], at_once: int = SLICE_RUNS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slots and bits of the last bytes of counted runs, ``at_once`` runs at most, and how often each occurs."""
+    for whole in batches:
+        for start in range(0, whole.num_rows, at_once):
+            batch = whole.slice(start, at_once)
+            times = batch.column("times").to_numpy()
             yield *contexts(batch.column("run").to_numpy().astype(np.uint64)), np.repeat(times, 8)
 
 
@@ -148,12 +164,14 @@ class BitModel:
         odds = np.empty(slots.shape, np.float32)
         seen = np.zeros(slots.shape[1], np.int8)
         for i, s in enumerate(slots):
-            zeros, ones = self.counts[i, 0][s], self.counts[i, 1][s]
+            zeros, ones = (c[s].astype(np.float32) for c in self.counts[i])
             if own is not None:
                 zeros, ones = zeros - (own == 0), ones - (own == 1)
             odds[i] = np.log((np.maximum(ones, 0) + np.float32(0.05)) / (np.maximum(zeros, 0) + np.float32(0.05)))
             np.maximum(seen, (zeros + ones >= 2) * np.int8(i + 1), out=seen)
-        gate = seen.astype(np.int64) * 8 + np.arange(slots.shape[1]) % 8
+            if ORDERS[i] == WORD:
+                often = zeros + ones >= 30
+        gate = (seen.astype(np.int64) * 2 + often) * 8 + np.arange(slots.shape[1]) % 8
         mixed = sum(o * w[gate] for o, w in zip(odds, np.ascontiguousarray(self.weights.T)))
         return odds, gate, np.clip(mixed, -12, 12)
 
@@ -203,22 +221,26 @@ def count_bits(counted: DataFrame) -> np.ndarray:
     """Counts of 0 and 1 under each slot of each model, over all ``counted`` runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 * SLOTS), np.float32)
+        counts = np.zeros((len(ORDERS), 2 * SLOTS), np.int64)
         for slots, bits, times in bits_of(batches):
             for i, s in enumerate(slots):
                 np.add.at(counts[i], s + bits.astype(np.int32) * SLOTS, times)
         flat = counts.reshape(-1, _COUNT_SLICE)
         used = np.flatnonzero(flat.any(axis=1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array([flat[i].tobytes() for i in used], pa.binary())], ["part", "counts"]
+            [pa.array(used.astype(np.int32)), pa.array([narrow(flat[i]) for i in used], pa.binary())], ["part", "counts"]
         )
 
+    def narrow(part: np.ndarray) -> bytes:
+        return part.astype(np.min_scalar_type(part.max())).tobytes()
+
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_COUNT_SLICE, np.float32)
+        total = np.zeros(_COUNT_SLICE, np.int64)
         for batch in parts:
             for raw in batch.column("counts"):
-                total += np.frombuffer(raw.as_buffer(), np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
+                part = raw.as_buffer()
+                total += np.frombuffer(part, f"<u{part.size // _COUNT_SLICE}").astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
     # Each task returns whole tables, so there are only as many as can run at once.
@@ -227,7 +249,11 @@ def count_bits(counted: DataFrame) -> np.ndarray:
     counts = np.zeros((len(ORDERS) * 2 * SLOTS // _COUNT_SLICE, _COUNT_SLICE), np.float32)
     for part, raw in zip(summed.column("part").to_pylist(), summed.column("counts")):
         counts[part] = np.frombuffer(raw.as_buffer(), np.float32)
-    return counts.reshape(len(ORDERS), 2, SLOTS)
+    counts = counts.reshape(len(ORDERS), 2, SLOTS)
+    for both in counts:
+        # Half the memory: exact up to 2,048, and a slot's two counts keep their ratio.
+        both *= np.minimum(1, 60_000 / np.maximum(both.max(axis=0), 1))
+    return counts.astype(np.float16)
 
 
 def learn_mixing(counted: DataFrame, counts: np.ndarray) -> BitModel:
@@ -241,7 +267,7 @@ def learn_mixing(counted: DataFrame, counts: np.ndarray) -> BitModel:
         squares = np.full(own.weights.shape, 1e-3)
         refined = np.zeros((2, 8 * _STEPS))
         seen = 0.0
-        for slots, bits, times in bits_of(batches):
+        for slots, bits, times in bits_of(batches, STEP_RUNS):
             odds, gate, mixed = own.predict(slots, bits)
             error = (bits - 1 / (1 + np.exp(-mixed))) * times
             slope = np.stack([np.bincount(gate, error * o, _GATES) for o in odds], axis=1)
