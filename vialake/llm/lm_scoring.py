@@ -63,15 +63,15 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8").lower().split()
 
 
-def runs(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def runs(texts: list[list[bytes]], at_once: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each byte of ``texts`` (lists of words) behind those before it, as one number, and its text's, in parts of bounded size."""
     spelled = [b" ".join(words) + b"\n" for words in texts]
     ends = np.cumsum([len(t) for t in spelled])
     raw = b"".join(bytes(REACH) + t for t in spelled)  # nothing of one text precedes another
     every = np.ndarray(len(raw) - REACH, ">u8", raw, strides=1)
     reach = np.uint64((1 << 8 * (max(*ORDERS, WORD_BYTES) + 1)) - 1)
-    for at in range(0, ends[-1], SLICE_BYTES):
-        place = np.arange(at, min(at + SLICE_BYTES, ends[-1]))
+    for at in range(0, ends[-1], at_once):
+        place = np.arange(at, min(at + at_once, ends[-1]))
         text = np.searchsorted(ends, place, side="right")
         yield every[place + REACH * text].astype(np.uint64) & reach, text
 
@@ -190,7 +190,7 @@ class BitModel:
         ``known`` runs and their ``scores``, placed by hash, are remembered from call to call.
         """
         total = np.zeros(len(texts))
-        for run, text in runs(texts):
+        for run, text in runs(texts, SLICE_BYTES // 8):
             at = _place(run, len(known))
             found = scores[at]
             missed = np.flatnonzero(known[at] != run)
@@ -221,8 +221,13 @@ def count_bits(counted: DataFrame) -> np.ndarray:
     """Counts of 0 and 1 under each slot of each model, over all ``counted`` runs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(ORDERS), 2 * SLOTS), np.int64)
+        counts = np.zeros((len(ORDERS), 2 * SLOTS), np.uint32)
+        seen = 0
         for slots, bits, times in bits_of(batches):
+            seen += int(times.sum())
+            if seen >= 1 << 32 and counts.dtype == np.uint32:  # a slot might overflow
+                counts = counts.astype(np.uint64)
+            times = times.astype(counts.dtype)
             for i, s in enumerate(slots):
                 np.add.at(counts[i], s + bits.astype(np.int32) * SLOTS, times)
         flat = counts.reshape(-1, _COUNT_SLICE)
