@@ -48,6 +48,16 @@ def test_token_files_count_across_blocks(spark, docs, reference, tmp_path):
         assert got == want
 
 
+def test_token_files_have_a_bounded_size(spark, docs, tmp_path):
+    path = tmp_path / "files"
+    end = token_files.write_token_files(spark, docs.coalesce(1), bpe.tokenizer_path(), str(path), file_bytes=100)
+    sizes = [f.stat().st_size for f in path.glob("content=tokens/part-*")]
+    counts = token_files.count_tokens(token_files.read_blocks(spark, f"{path}/content=tokens", end, 7))
+    got = token_files.read_document_list(spark, f"{path}/content=documents").join(counts, ["file", "nth"]).collect()
+    longest = 2 * max(r["n_tokens"] + 1 for r in got)
+    assert len(sizes) > 2 and max(sizes) < 100 + longest and len(got) == docs.count()
+
+
 def test_pieces_fill_sequences_without_gaps(spark, docs, reference):
     rows = packing.packed_pieces(spark, docs, bpe.tokenizer_path()).collect()
     want = Counter()

@@ -27,18 +27,21 @@ from vialake.sources.tables import read_table
 
 #: Tokens searched at a time.
 BLOCK_TOKENS = 1 << 20
+#: A token file ends with the document that brings it to so many bytes, since files are searched whole.
+FILE_BYTES = 8 << 20
 
 _LISTED = np.dtype([("known", "u1"), ("doc_id", "<i8"), ("end", "<u2")])
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path: str) -> int:
+def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path: str, file_bytes: int = FILE_BYTES) -> int:
     """Write ``docs`` to ``path`` and return the end-of-document id.
 
-    Each task writes a token file under ``content=tokens`` and the list of its
-    documents under ``content=documents``; the files' part numbers say which
-    belong together.  Spark's text writer puts the bytes down as they are, with
-    the end-of-document id as line separator, so the files are committed like
-    those of any other table and token ids are never shuffled.
+    Each task writes token files of about ``file_bytes`` under ``content=tokens``
+    and the lists of their documents under ``content=documents``; the numbers in
+    the files' names say which belong together.  Spark's text writer puts the
+    bytes down as they are, with the end-of-document id as line separator, so
+    the files are committed like those of any other table and token ids are
+    never shuffled.
     """
     text = bpe.read_description(tokenizer)
     end = len(bpe.load(text).tokens)
@@ -46,18 +49,29 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path
         raise ValueError("the vocabulary needs more than 16 bits")
     description = spark.sparkContext.broadcast(text)
 
+    separator = end.to_bytes(2, "little")
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = bpe.load(description.value)
-        nth = 0
+        nth = size = 0
+        raw: list[bytes] = []
+        listed: list[bytes] = []
+
+        def file() -> pa.RecordBatch:
+            contents = pa.array([separator.join(raw), separator.join(listed)], pa.binary())
+            return pa.RecordBatch.from_arrays([pa.array(["tokens", "documents"]), pa.array([nth] * 2, pa.int64()), contents], ["content", "nth", "raw"])
+
         for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            ids = encoder.encode_all(map(pa.StringScalar.as_py, batch.column("text")))
-            raw = [i.astype("<u2").tobytes() for i in ids]
-            listed = [(i is not None).to_bytes(1, "little") + (i or 0).to_bytes(8, "little", signed=True) for i in doc_ids]
-            order = pa.array([*range(nth, nth + len(raw))] * 2, pa.int64())
-            nth += len(raw)
-            content = pa.array(["tokens"] * len(raw) + ["documents"] * len(raw), pa.string())
-            yield pa.RecordBatch.from_arrays([content, order, pa.array(raw + listed, pa.binary())], ["content", "nth", "raw"])
+            ids_of = encoder.encode_all(map(pa.StringScalar.as_py, batch.column("text")))
+            for i, ids in zip(batch.column("doc_id").to_pylist(), ids_of):
+                raw.append(ids.astype("<u2").tobytes())
+                listed.append((i is not None).to_bytes(1, "little") + (i or 0).to_bytes(8, "little", signed=True))
+                size += len(raw[-1]) + len(separator)
+                if size >= file_bytes:
+                    yield file()
+                    nth, size, raw, listed = nth + 1, 0, [], []
+        if raw:
+            yield file()
 
     (
         docs.select("doc_id", "text")
@@ -66,7 +80,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path
         .select("content", F.col("raw").cast("string").alias("value"))
         .write.partitionBy("content")
         .option("encoding", "ISO-8859-1")
-        .option("lineSep", end.to_bytes(2, "little").decode("latin-1"))
+        .option("lineSep", separator.decode("latin-1"))
+        .option("maxRecordsPerFile", 1)
         .text(path)
     )
     return end
@@ -75,7 +90,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path
 def _search_files(
     spark: SparkSession, path: str, search: Callable[[pa.Buffer], dict[str, pa.Array]], schema: str
 ) -> DataFrame:
-    """What ``search`` finds in each file below ``path``, with the file's part number as ``file``."""
+    """What ``search`` finds in each file below ``path``, with a number from the file's name as ``file``."""
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +100,9 @@ def _search_files(
                 yield pa.RecordBatch.from_arrays([pa.array([part] * n, pa.int64()), *found.values()], ["file", *found])
 
     files = spark.read.schema("path string, modificationTime timestamp, length long, content binary").format("binaryFile")
-    part = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long").alias("file")
+    # The number of the task and that of the file, which has at least three digits, among the task's.
+    task, nth = (F.regexp_extract("path", r"part-(\d+)[^/]*\.c(\d+)[^/]*$", i).cast("long") for i in (1, 2))
+    part = (task * 1_000_000 + nth).alias("file")
     return files.option("pathGlobFilter", "part-*").load(path).select(part, "content").mapInArrow(over, f"file long, {schema}")
 
 
