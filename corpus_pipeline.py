@@ -22,8 +22,7 @@ from vialake.sources.tables import read_table
 def recognised_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that the labelled ones are written in."""
     model = language.learn_languages(docs)
-    language.learn_fit(spark, docs, model)
-    return docs.where(language.fit_of(spark, model)["fit"] >= language.FITS)
+    return language.with_fit(spark, docs, model).where(F.col("fit") >= language.FITS).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

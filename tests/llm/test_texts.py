@@ -190,6 +190,13 @@ def test_texts_in_no_learned_language_are_dropped(spark, sf001):
     assert clean <= kept and not kept & {-1 - i for i in range(len(odd))}
 
 
+def test_usual_fit_is_the_mean_over_all_labelled_texts(spark):
+    texts = ["the cat and the dog", "the hat", "that cat zqx", "a dog sat", "the vwk", "cats and dogs"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    fits = [r["fit"] for r in language.with_fit(spark, docs, language.learn_languages(docs.where("doc_id < 2"))).collect()]
+    assert len(set(fits)) > 1 and np.mean([f for f in fits if f > 0]) == pytest.approx(1)
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.where("doc_id < 0"), bpe.tokenizer_path()
     assert bpe.round_trip_digests(spark, none, path).count() == 0

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -42,8 +42,6 @@ LONGEST_NGRAM = 4
 
 #: Texts that fit less are in none of the languages; all 2,499 documents kept from training fitted by 0.6 at least.
 FITS = 0.5
-#: One labelled document in so many shows how well its language's documents fit.
-FITTED = 50
 
 #: Runs of letters, and of numerals that Python also takes for parts of words.
 _WORD = re.compile(r"[^\W\d_]+")
@@ -99,14 +97,13 @@ class _Sums:
 class LanguageModel:
     """Log frequencies by language of known words and n-grams; these are marked by a leading space.
 
-    ``common`` tells in which languages each is common, ``usual`` how far a language's texts consist of such.
+    ``common`` tells in which languages each is common.
     """
 
     languages: list[str]
     rows: dict[str, int]
     logs: np.ndarray
     common: np.ndarray
-    usual: dict[str, float] = field(default_factory=dict)
 
     def _known_ngrams(self, word: str, n: int) -> list[int]:
         """Rows of a word's known n-grams."""
@@ -141,14 +138,13 @@ class LanguageModel:
         best = int(likelihood.argmax())
         return self.languages[best], float(likelihood[best] / likelihood.sum())
 
-    def fit(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and how well the text fits it: about 1 if as well as others do."""
+    def common_share(self, text: str | None) -> tuple[str, float]:
+        """The likeliest language and how far the text consists of words and n-grams that are common there."""
         words = words_of(text)
         if not words or not self.languages:
             return UNKNOWN, 0.0
         best = int(self._logs.of(words).argmax())
-        share = self._shares.of(words)[best] / len(words)
-        return self.languages[best], float(share / self.usual.get(self.languages[best], 1.0))
+        return self.languages[best], float(self._shares.of(words)[best] / len(words))
 
 
 def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
@@ -205,24 +201,32 @@ def language_of(spark: SparkSession, model: LanguageModel, text: str = "text") -
     return F.arrow_udf(predict, _PREDICTION)(text)
 
 
-def fit_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
-    """A column with ``lang_pred`` of each text and its ``fit`` to that language."""
+def common_share_of(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
+    """A column with ``lang_pred`` of each text and the ``share`` of it that is common in that language."""
     shared = spark.sparkContext.broadcast(model)
 
-    def fit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [shared.value.fit(t.as_py()) for t in texts]
-            languages, fits = zip(*found) if found else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(fits, pa.float64())], ["lang_pred", "fit"])
+            found = [shared.value.common_share(t.as_py()) for t in texts]
+            languages, shares = zip(*found) if found else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(shares, pa.float64())], ["lang_pred", "share"])
 
-    return F.arrow_udf(fit, "struct<lang_pred: string, fit: double>")(text)
+    return F.arrow_udf(measure, "struct<lang_pred: string, share: double>")(text)
 
 
-def learn_fit(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> None:
-    """Let ``model`` know how far the labelled ``docs`` of each language consist of what is common there."""
-    some = docs.where(F.col("lang").isNotNull() & (F.pmod(F.xxhash64("text"), F.lit(FITTED)) == 0))
-    found = some.select("lang", fit_of(spark, model).alias("found")).where("lang = found.lang_pred and found.fit > 0")
-    model.usual = {r["lang"]: r["fit"] for r in found.groupBy("lang").agg(F.avg("found.fit").alias("fit")).collect()}
+def with_fit(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the ``fit`` of each text to its likeliest language: about 1 if it fits as well as others do.
+
+    What is usual in a language is the mean share over all its labelled
+    documents.  Texts are measured once, and the measures kept beside them.
+    """
+    measured = keep(docs.withColumn("found", common_share_of(spark, model)), "language_shares")
+    right = measured.where("lang = found.lang_pred and found.share > 0")
+    usual = {r["lang"]: r["share"] for r in right.groupBy("lang").agg(F.avg("found.share").alias("share")).collect()}
+    of_language = F.lit(1.0)
+    for lang, share in usual.items():
+        of_language = F.when(F.col("found.lang_pred") == lang, share).otherwise(of_language)
+    return measured.select(*docs.columns, (F.col("found.share") / of_language).alias("fit"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
