@@ -45,6 +45,8 @@ SLOTS = 1 << 21
 BLOCK_CHARACTERS = 30_000_000
 #: Bytes of text cut into runs together, and runs that are predicted as one array.
 SLICE_BYTES, SLICE_RUNS = 4_000_000, 40_000
+#: Bytes of text whose runs are counted together.
+COUNTED_BYTES = 1_000_000
 #: Runs that the mixer learns from at a time.
 STEP_RUNS = 1_000
 #: Distinct runs that a task holds before it passes their counts on, and whose scores it remembers.
@@ -104,6 +106,20 @@ def contexts(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return slots.reshape(len(ORDERS), -1), bits.ravel()
 
 
+def merge_counts(
+    found: np.ndarray, times: np.ndarray, new: np.ndarray, new_times: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two sorted lists of distinct runs as one, with their added counts; ``times`` is changed in place.
+
+    Only the new ones are looked up, so that little more than the result is held in memory.
+    """
+    at = np.searchsorted(found, new)
+    there = at < len(found)
+    there[there] = found[at[there]] == new[there]
+    times[at[there]] += new_times[there]
+    return np.insert(found, at[~there], new[~there]), np.insert(times, at[~there], new_times[~there])
+
+
 def count_runs(docs: DataFrame) -> DataFrame:
     """Each distinct ``run`` of bytes of every ``text`` and how many ``times`` it occurs."""
 
@@ -113,7 +129,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 texts.append(split_words(text.as_py()))
                 size += len(text.as_py() or "") + 1
-                if size >= SLICE_BYTES:
+                if size >= COUNTED_BYTES:
                     yield texts
                     texts, size = [], 0
         if texts:
@@ -122,13 +138,8 @@ def count_runs(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for texts in gathered(batches):
-            for run, _ in runs(texts):
-                new, new_times = np.unique(run, return_counts=True)
-                both = np.concatenate([found, new])
-                order = np.argsort(both, kind="stable")
-                both = both[order]
-                first = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
-                found, times = both[first], np.add.reduceat(np.concatenate([times, new_times])[order], first)
+            for run, _ in runs(texts, COUNTED_BYTES):
+                found, times = merge_counts(found, times, *np.unique(run, return_counts=True))
                 if len(found) >= HELD_RUNS:
                     yield from listed(found, times)
                     found, times = found[:0], times[:0]
