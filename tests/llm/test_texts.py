@@ -2,6 +2,7 @@
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -230,3 +231,26 @@ def test_languages_equal_a_plain_version(spark):
     for text in [*odd, *(t for _, t in texts)]:
         got = model.predict(text)
         assert got[0] == plain(text)[0] and got[1] == pytest.approx(plain(text)[1])
+
+
+def test_counts_merge_in_little_memory():
+    random = np.random.default_rng(5)
+    lists = [np.unique(random.integers(0, 1 << 40, n).astype(np.uint64)) for n in (1_000_000, 50_000)]
+    lists[1] = np.unique(np.concatenate([lists[1], lists[0][::100], [np.uint64(1 << 41)]]))
+    times = [random.integers(1, 9, len(x)) for x in lists]
+    want = Counter(dict(zip(lists[0].tolist(), times[0].tolist()))) + Counter(dict(zip(lists[1].tolist(), times[1].tolist())))
+    tracemalloc.start()
+    found, added = lm_scoring.merge_counts(lists[0], times[0], lists[1], times[1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == sorted(want) and added.tolist() == [want[x] for x in sorted(want)]
+    assert peak < 1.5 * (found.nbytes + added.nbytes)
+
+
+def test_packing_runs_one_python_worker_a_task(spark, monkeypatch):
+    plans = []
+    write = packing.keep
+    monkeypatch.setattr(packing, "keep", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, name))
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    assert packing.packed_pieces(spark, docs, bpe.tokenizer_path()).count() == 2
+    assert [p.count("MapInArrow") for p in plans] == [1] * len(plans)

@@ -350,7 +350,8 @@ def packed_pieces(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataF
     """Where each piece of each document goes, with the CRC-32 of its ids in place of these."""
     pieces = token_pieces(spark, docs, tokenizer)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(checked)
+    # Numbering the pieces apart needs no second Python worker beside each one that encodes.
+    return pack(keep(checked, "pieces"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
