@@ -165,6 +165,21 @@ def test_remembered_runs_do_not_change_scores():
     assert np.allclose(got, [want] * 3)
 
 
+def test_scoring_takes_little_memory():
+    random = np.random.default_rng(5)
+    counts = np.ones((len(lm_scoring.ORDERS), 2, lm_scoring.SLOTS), np.float16)
+    model = lm_scoring.BitModel(counts, np.full((lm_scoring._GATES, len(lm_scoring.ORDERS)), 0.3, np.float32))
+    model.run_scores(np.zeros(1, np.uint64))
+    remembered = np.full(1000, ~np.uint64(0)), np.zeros(1000)
+    # Made up for the test: random letters, so that nearly all runs are new.
+    text = [bytes(w) for w in random.integers(97, 123, (80_000, 6), np.uint8)]
+    tracemalloc.start()
+    model.text_scores([text], *remembered)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 45e6
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     found = language.identify_languages(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()

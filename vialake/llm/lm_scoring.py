@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -40,20 +41,26 @@ ORDERS = (WORD, 1, 2, 3, 4, 6)
 REACH = 7
 #: Bytes of the word so far that its model looks at, at most.
 WORD_BYTES = 6
+#: Counts that each model has for either bit, a power of two.
 SLOTS = 1 << 21
 #: Characters of text whose words are looked up together.
 BLOCK_CHARACTERS = 30_000_000
-#: Bytes of text cut into runs together, and runs that are predicted as one array.
-SLICE_BYTES, SLICE_RUNS = 4_000_000, 40_000
+#: Bytes of text cut into runs together, and runs that are predicted as one array, which fits a core's cache.
+SLICE_BYTES, SLICE_RUNS = 250_000, 5_000
 #: Bytes of text whose runs are counted together.
-COUNTED_BYTES = 1_000_000
+COUNTED_BYTES = 500_000
 #: Runs that the mixer learns from at a time.
 STEP_RUNS = 1_000
-#: Distinct runs that a task holds before it passes their counts on, and whose scores it remembers.
+#: Distinct runs whose counts or scores a task has a place for.
 HELD_RUNS = 1 << 22
+#: Parts that distinct runs are dealt over by hash, to be added up.
+RUN_PARTS = 1 << 10
 #: The training texts' rest: one document in ``FOLDS`` is kept aside.
 FOLDS, FOLD = 7, 2
 
+#: Marks a free place, as no run has all bits set.
+NO_RUN = ~np.uint64(0)
+
 _END = b""  # no word is empty
 _GATES = 2 * 8 * (len(ORDERS) + 1)
 _STEPS = 33  # of the adaptive map, over log odds from -8 to 8
@@ -73,9 +80,13 @@ def runs(texts: list[list[bytes]], at_once: int = SLICE_BYTES) -> Iterator[tuple
     every = np.ndarray(len(raw) - REACH, ">u8", raw, strides=1)
     reach = np.uint64((1 << 8 * (max(*ORDERS, WORD_BYTES) + 1)) - 1)
     for at in range(0, ends[-1], at_once):
-        place = np.arange(at, min(at + at_once, ends[-1]))
-        text = np.searchsorted(ends, place, side="right")
-        yield every[place + REACH * text].astype(np.uint64) & reach, text
+        stop = min(at + at_once, ends[-1])
+        first, last = np.searchsorted(ends, [at, stop - 1], side="right")
+        run = every[at + REACH * first : stop + REACH * last].astype(np.uint64)
+        inner = ends[first:last]  # each is followed by the gap before the next text
+        gaps = (inner + REACH * np.arange(first, last) - at - REACH * first)[:, None] + np.arange(REACH)
+        sizes = np.diff(inner, prepend=at, append=stop)
+        yield np.delete(run, gaps.ravel()) & reach, np.repeat(np.arange(first, last + 1), sizes)
 
 
 def word_so_far(run: np.ndarray) -> np.ndarray:
@@ -90,19 +101,17 @@ def word_so_far(run: np.ndarray) -> np.ndarray:
 
 def contexts(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Slots of each model for the 8 bits of each run's last byte, and the bits."""
-    bits = np.unpackbits((run & np.uint64(255)).astype(np.uint8)[:, None], axis=1)
+    byte = (run & np.uint64(255)).astype(np.uint8)[:, None]
+    bits = np.unpackbits(byte, axis=1)
     # The bits of the byte so far, with a leading 1.
-    partial = np.empty((len(run), 8), np.uint32)
-    partial[:, 0] = 1
-    for i in range(7):
-        partial[:, i + 1] = partial[:, i] << 1 | bits[:, i]
+    partial = (byte | np.uint32(256)) >> np.arange(8, 0, -1, dtype=np.uint32)
     partial *= np.uint32(0x85EBCA77)
     slots = np.empty((len(ORDERS), len(run), 8), np.int32)
     for i, order in enumerate(ORDERS):
         before = word_so_far(run) if order == WORD else run >> np.uint64(8) & np.uint64((1 << 8 * order) - 1)
         hashed = (before * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
         mixed = (hashed[:, None] ^ partial) * np.uint32(0xC2B2AE3D)
-        slots[i] = (mixed ^ mixed >> np.uint32(15)) % np.uint32(SLOTS)
+        slots[i] = (mixed ^ mixed >> np.uint32(15)) & np.uint32(SLOTS - 1)
     return slots.reshape(len(ORDERS), -1), bits.ravel()
 
 
@@ -120,6 +129,25 @@ def merge_counts(
     return np.insert(found, at[~there], new[~there]), np.insert(times, at[~there], new_times[~there])
 
 
+def _place(run: np.ndarray, places: int) -> np.ndarray:
+    hashed = run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return (hashed * np.uint64(places) >> np.uint64(32)).astype(np.int64)
+
+
+def remember(known: np.ndarray, values: np.ndarray, new: np.ndarray, new_values: np.ndarray) -> np.ndarray:
+    """Put distinct ``new`` runs and their values at their places among ``known`` ones; return which had to be left out.
+
+    A place stays with the first run that takes it, as frequent ones come early.
+    """
+    at, one = np.unique(_place(new, len(known)), return_index=True)
+    free = known[at] == NO_RUN
+    at, one = at[free], one[free]
+    known[at], values[at] = new[one], new_values[one]
+    left = np.ones(len(new), bool)
+    left[one] = False
+    return left
+
+
 def count_runs(docs: DataFrame) -> DataFrame:
     """Each distinct ``run`` of bytes of every ``text`` and how many ``times`` it occurs."""
 
@@ -136,21 +164,57 @@ def count_runs(docs: DataFrame) -> DataFrame:
             yield texts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        known, known_times = np.full(HELD_RUNS, NO_RUN), np.zeros(HELD_RUNS, np.int64)
+        found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # those without a place
         for texts in gathered(batches):
             for run, _ in runs(texts, COUNTED_BYTES):
-                found, times = merge_counts(found, times, *np.unique(run, return_counts=True))
+                at = _place(run, HELD_RUNS)
+                there = known[at] == run
+                np.add.at(known_times, at[there], 1)
+                new, new_times = np.unique(run[~there], return_counts=True)
+                left = remember(known, known_times, new, new_times)
+                found, times = merge_counts(found, times, new[left], new_times[left])
                 if len(found) >= HELD_RUNS:
-                    yield from listed(found, times)
+                    yield parted(found, times)
                     found, times = found[:0], times[:0]
-        yield from listed(found, times)
+        yield parted(found, times)
+        for at in range(0, HELD_RUNS, HELD_RUNS // 16):  # places of a part are neighbours
+            held, held_times = known[at : at + HELD_RUNS // 16], known_times[at : at + HELD_RUNS // 16]
+            yield parted(held[held_times > 0], held_times[held_times > 0])
+
+    def parted(run: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        part = _place(run, RUN_PARTS).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        run, times = run[order], times[order]
+        used, first = np.unique(part[order], return_index=True)
+        cuts = [slice(*c) for c in zip(first, [*first[1:], len(run)])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used.astype(np.int32)), pa.array([run[c].tobytes() for c in cuts], pa.binary()), pa.array([narrow(times[c]) for c in cuts], pa.binary())],
+            ["part", "runs", "times"],
+        )
+
+    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in parts:
+            for raw, raw_times in zip(batch.column("runs"), batch.column("times")):
+                run = np.frombuffer(raw.as_buffer(), np.uint64)
+                order = np.argsort(run)
+                found, times = merge_counts(found, times, run[order], widen(raw_times.as_buffer(), len(run))[order])
+        mixed = np.argsort(_place(found, 1 << 32))  # the mixer learns from them in this order
+        yield pa.RecordBatch.from_arrays([pa.array(found[mixed].astype(np.int64)), pa.array(times[mixed])], ["run", "times"])
+
+    found = docs.select("text").mapInArrow(count, "part int, runs binary, times binary")
+    return found.groupBy("part").applyInArrow(add, "run long, times long")
+
+
+def narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
 
-    def listed(found: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for i in range(0, len(found), 100_000):
-            part = slice(i, i + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(found[part].astype(np.int64)), pa.array(times[part])], ["run", "times"])
 
-    return docs.select("text").mapInArrow(count, "run long, times long").groupBy("run").agg(F.sum("times").alias("times"))
+def widen(raw: pa.Buffer, n: int) -> np.ndarray:
+    """The ``n`` counts that :func:`narrow` wrote."""
+    return np.frombuffer(raw, f"<u{raw.size // n}").astype(np.int64)
 
 
 def bits_of(batches: Iterator[pa.RecordBatch], at_once: int = SLICE_RUNS) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -166,24 +230,41 @@ def bits_of(batches: Iterator[pa.RecordBatch], at_once: int = SLICE_RUNS) -> Ite
 class BitModel:
     """Counts of 0 and 1 by model and slot, mixing weights by gate, and the adaptive map."""
 
-    counts: np.ndarray
+    counts: np.ndarray | None  # not needed once ``tables`` are made
     weights: np.ndarray
     refined: np.ndarray | None = None
 
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        """What :meth:`look_up` gives for each slot of each model."""
+        return [self.look_up(i, *(c.astype(np.float32) for c in both)) for i, both in enumerate(self.counts)]
+
+    def look_up(self, i: int, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+        """Log odds by counts of model ``i``, as the bits of single floats.
+
+        The last two bits, too small to matter, say whether the slot has been seen
+        at least twice and whether the word so far is frequent.  So a slot costs one access to memory.
+        """
+        seen = zeros + ones
+        odds = np.log((np.maximum(ones, 0) + np.float32(0.05)) / (np.maximum(zeros, 0) + np.float32(0.05)))
+        found = odds.view(np.uint32) & np.uint32(0xFFFFFFFC) | (seen >= 2) * np.uint32(2)
+        return found | (seen >= 30) if ORDERS[i] == WORD else found
+
     def predict(self, slots: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log odds by model, gate and mixed log odds of each bit; ``own`` bits are taken out of the counts."""
-        odds = np.empty(slots.shape, np.float32)
-        seen = np.zeros(slots.shape[1], np.int8)
+        found = np.empty(slots.shape, np.uint32)
+        gate = np.zeros(slots.shape[1], np.uint32)
         for i, s in enumerate(slots):
-            zeros, ones = (c[s].astype(np.float32) for c in self.counts[i])
-            if own is not None:
-                zeros, ones = zeros - (own == 0), ones - (own == 1)
-            odds[i] = np.log((np.maximum(ones, 0) + np.float32(0.05)) / (np.maximum(zeros, 0) + np.float32(0.05)))
-            np.maximum(seen, (zeros + ones >= 2) * np.int8(i + 1), out=seen)
-            if ORDERS[i] == WORD:
-                often = zeros + ones >= 30
-        gate = (seen.astype(np.int64) * 2 + often) * 8 + np.arange(slots.shape[1]) % 8
-        mixed = sum(o * w[gate] for o, w in zip(odds, np.ascontiguousarray(self.weights.T)))
+            if own is None:
+                self.tables[i].take(s, out=found[i], mode="clip")
+            else:
+                zeros, ones = (c.take(s, mode="clip").astype(np.float32) for c in self.counts[i])
+                found[i] = self.look_up(i, zeros - (own == 0), ones - (own == 1))
+            np.maximum(gate, (found[i] & np.uint32(2)) * np.uint32(i + 1), out=gate)
+        gate |= found[ORDERS.index(WORD)] & np.uint32(1)
+        gate = (gate.reshape(-1, 8) * np.intp(8) + np.arange(8)).ravel()
+        odds = found.view(np.float32)
+        mixed = sum(o * w.take(gate, mode="clip") for o, w in zip(odds, np.ascontiguousarray(self.weights.T)))
         return odds, gate, np.clip(mixed, -12, 12)
 
     def run_scores(self, run: np.ndarray) -> np.ndarray:
@@ -192,7 +273,7 @@ class BitModel:
         for at in range(0, len(run), SLICE_RUNS):
             slots, bits = contexts(run[at : at + SLICE_RUNS])
             p = self.refine(*self.predict(slots)[1:])
-            scores[at : at + SLICE_RUNS] = np.log10(np.where(bits == 1, p, 1 - p)).reshape(-1, 8).sum(axis=1)
+            scores[at : at + SLICE_RUNS] = np.log10(np.where(bits == 1, p, 1 - p).reshape(-1, 8).prod(axis=1))
         return scores
 
     def text_scores(self, texts: list[list[bytes]], known: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -201,15 +282,14 @@ class BitModel:
         ``known`` runs and their ``scores``, placed by hash, are remembered from call to call.
         """
         total = np.zeros(len(texts))
-        for run, text in runs(texts, SLICE_BYTES // 8):
+        for run, text in runs(texts):
             at = _place(run, len(known))
             found = scores[at]
             missed = np.flatnonzero(known[at] != run)
             new, which = np.unique(run[missed], return_inverse=True)
             new_scores = self.run_scores(new)
             found[missed] = new_scores[which]
-            at, last = np.unique(_place(new, len(known)), return_index=True)  # one run a place
-            known[at], scores[at] = new[last], new_scores[last]
+            remember(known, scores, new, new_scores)
             total += np.bincount(text, found, len(texts))
         return total
 
@@ -220,10 +300,6 @@ class BitModel:
         return (p + self.refined[gate % 8 * _STEPS + _step(mixed)]) / 2
 
 
-def _place(run: np.ndarray, places: int) -> np.ndarray:
-    return (run * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % places
-
-
 def _step(mixed: np.ndarray) -> np.ndarray:
     return np.rint((np.clip(mixed, -8, 8) + 8) * 2).astype(np.int64)
 
@@ -243,19 +319,17 @@ def count_bits(counted: DataFrame) -> np.ndarray:
                 np.add.at(counts[i], s + bits.astype(np.int32) * SLOTS, times)
         flat = counts.reshape(-1, _COUNT_SLICE)
         used = np.flatnonzero(flat.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array([narrow(flat[i]) for i in used], pa.binary())], ["part", "counts"]
-        )
-
-    def narrow(part: np.ndarray) -> bytes:
-        return part.astype(np.min_scalar_type(part.max())).tobytes()
+        for i in range(0, len(used), 32):
+            some = used[i : i + 32]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some.astype(np.int32)), pa.array([narrow(flat[j]) for j in some], pa.binary())], ["part", "counts"]
+            )
 
     def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNT_SLICE, np.int64)
         for batch in parts:
             for raw in batch.column("counts"):
-                part = raw.as_buffer()
-                total += np.frombuffer(part, f"<u{part.size // _COUNT_SLICE}").astype(np.int64)
+                total += widen(raw.as_buffer(), _COUNT_SLICE)
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part int, counts binary"
@@ -304,6 +378,8 @@ def learn_mixing(counted: DataFrame, counts: np.ndarray) -> BitModel:
         zeros, ones = values[size:-1].reshape(2, -1)
         even = 1 / (1 + np.exp(-np.tile(np.arange(_STEPS) / 2 - 8, 8)))
         model.refined = (ones + 2 * even) / (zeros + ones + 2)
+    _ = model.tables  # all that predicting needs from now on
+    model.counts = None
     return model
 
 
@@ -329,7 +405,7 @@ def code_words(docs: DataFrame, model: BitModel) -> DataFrame:
         block = TaskContext.get().partitionId() << 24
         numbers: dict[bytes, int] = {}
         trained, size = np.zeros(1 << 16, np.int32), 0
-        remembered = np.full(HELD_RUNS, ~np.uint64(0)), np.zeros(HELD_RUNS)  # no run has all bits set
+        remembered = np.full(HELD_RUNS, NO_RUN), np.zeros(HELD_RUNS, np.float32)
 
         def listed() -> Iterator[pa.RecordBatch]:
             words = list(numbers)
@@ -347,7 +423,7 @@ def code_words(docs: DataFrame, model: BitModel) -> DataFrame:
                     np.add.at(trained, codes, 1)
                 rows.append((block, doc_id, aside, codes.tobytes()))
                 size += len(text.as_py() or "") + 1
-                if len(rows) >= 1000 or size >= BLOCK_CHARACTERS:
+                if len(rows) >= 250 or size >= BLOCK_CHARACTERS:
                     yield scored(rows, texts, remembered)
                     rows, texts = [], []
                 if size >= BLOCK_CHARACTERS:
