@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vialake.llm import bpe, language, near_duplicates, packing, quality
-from vialake.llm.tables import keep
+from vialake.llm.tables import keep, small_batches
 from vialake.operators.joins import join_small
 from vialake.sources.tables import read_table
 
@@ -56,5 +56,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of ``folder``."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, folder), name)
+        kept = stage(spark, docs, folder)
+        with small_batches(spark):
+            docs = keep(kept, name)
     return docs

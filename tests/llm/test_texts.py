@@ -7,10 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from conftest import data_dir
+from pyspark.sql import functions as F
 from vialake.llm import bpe, language, lm_scoring, packing, token_files
 
 DOCS = "doc_id long, text string, ids string"
@@ -213,6 +215,19 @@ def test_usual_fit_is_the_mean_over_all_labelled_texts(spark):
     assert len(set(fits)) > 1 and np.mean([f for f in fits if f > 0]) == pytest.approx(1)
 
 
+def test_fit_is_measured_for_few_texts_at_a_time(spark, monkeypatch):
+    def batch_size(*_):
+        def size(texts):
+            shares = pa.array([float(len(texts))] * len(texts))
+            return pa.StructArray.from_arrays([pa.array(["und"] * len(texts)), shares], ["lang_pred", "share"])
+
+        return F.arrow_udf(size, "struct<lang_pred: string, share: double>")("text")
+
+    monkeypatch.setattr(language, "common_share_of", batch_size)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "'a' as text", "'en' as lang")
+    assert language.with_fit(spark, texts, None).agg(F.max("fit")).first()[0] == 1000
+
+
 def test_empty_tables(spark, docs):
     none, path = docs.where("doc_id < 0"), bpe.tokenizer_path()
     assert bpe.round_trip_digests(spark, none, path).count() == 0

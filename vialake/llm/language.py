@@ -30,7 +30,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vialake.llm.tables import keep
+from vialake.llm.tables import keep, small_batches
 from vialake.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -152,10 +152,10 @@ def held_out(doc_id: str = "doc_id", folds: int = 4, fold: int = 2) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def _frequent(counts: DataFrame, key: str, names: list[str], most: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Keys that make up enough of a language's count, at most ``most``; their log frequencies, and which languages those are."""
-    totals = counts.agg(*[F.sum(c).alias(c) for c in names]).first()
-    totals = [totals[c] or 1 for c in names]
+def _frequent(
+    counts: DataFrame, key: str, names: list[str], totals: list[int], most: int
+) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Keys that make up enough of a language's total, at most ``most``; their log frequencies, and which languages those are."""
     share = F.greatest(*[F.col(c) / t for c, t in zip(names, totals)], F.lit(0.0))
     rows = counts.where(share >= len(names) / most).select(key, F.array(*names).alias("n")).toArrow()
     numbers = np.array(rows.column("n").to_pylist(), np.float64).reshape(-1, len(names))
@@ -175,14 +175,19 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
         words.groupBy("word").agg(*[F.count_if(F.col("lang") == lang).alias(n) for lang, n in zip(languages, names)]),
         "language_words",
     )
-    keys, *tables = _frequent(counts, "word", names, KNOWN_WORDS)
+    lengths = range(1, LONGEST_NGRAM + 1)
+    texts = {n: F.concat(F.lit("<"), "word", F.lit(">")) if n > 1 else F.col("word") for n in lengths}
+    # A word's length tells how many n-grams it has, so their totals need no list of them.
+    each = [F.lit(1), *[F.greatest(F.length(texts[n]) - (n - 1), F.lit(0)) for n in lengths]]
+    sums = [n or 1 for n in counts.agg(*[F.sum(F.col(c) * times) for times in each for c in names]).first()]
+    totals = [sums[i : i + len(names)] for i in range(0, len(sums), len(names))]
+    keys, *tables = _frequent(counts, "word", names, totals[0], KNOWN_WORDS)
     parts = [tables]
-    for n in range(1, LONGEST_NGRAM + 1):
-        text = F.concat(F.lit("<"), "word", F.lit(">")) if n > 1 else F.col("word")
+    for n, text in texts.items():
         grams = F.transform(F.sequence(F.lit(1), F.length(text) - (n - 1)), lambda i: F.substring(text, i, F.lit(n)))
         of_words = counts.where(F.length(text) >= n).select(F.explode(grams).alias("gram"), *names)
         by_gram = of_words.groupBy("gram").agg(*[F.sum(c).alias(c) for c in names])
-        found, *tables = _frequent(by_gram, "gram", names, KNOWN_NGRAMS)
+        found, *tables = _frequent(by_gram, "gram", names, totals[n], KNOWN_NGRAMS)
         keys += [" " + g for g in found]
         parts.append(tables)
     return LanguageModel(languages, {k: i for i, k in enumerate(keys)}, *map(np.concatenate, zip(*parts)))
@@ -220,7 +225,8 @@ def with_fit(spark: SparkSession, docs: DataFrame, model: LanguageModel) -> Data
     What is usual in a language is the mean share over all its labelled
     documents.  Texts are measured once, and the measures kept beside them.
     """
-    measured = keep(docs.withColumn("found", common_share_of(spark, model)), "language_shares")
+    with small_batches(spark):
+        measured = keep(docs.withColumn("found", common_share_of(spark, model)), "language_shares")
     right = measured.where("lang = found.lang_pred and found.share > 0")
     usual = {r["lang"]: r["share"] for r in right.groupBy("lang").agg(F.avg("found.share").alias("share")).collect()}
     of_language = F.lit(1.0)

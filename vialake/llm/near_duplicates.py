@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vialake.llm.tables import keep
+from vialake.llm.tables import keep, small_batches
 from vialake.operators.joins import join_small
 from vialake.sources.tables import read_table
 
@@ -229,7 +229,8 @@ def group_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     ``docs`` has ``doc_id``, ``text`` and ``row``, an integer that differs
     between any two rows.  One row of each group is its first.
     """
-    signed = keep(sign_documents(docs), "signatures")
+    with small_batches(docs.sparkSession):
+        signed = keep(sign_documents(docs), "signatures")
     banded = signed.select("node", F.explode("keys").alias("key"))
     shared = banded.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     buckets = keep(banded.join(shared.select("key"), "key", "left_semi").distinct(), "buckets")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vialake.llm import bpe
-from vialake.llm.tables import keep
+from vialake.llm.tables import keep, small_batches
 from vialake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -351,7 +351,9 @@ def packed_pieces(spark: SparkSession, docs: DataFrame, tokenizer: str) -> DataF
     pieces = token_pieces(spark, docs, tokenizer)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     # Numbering the pieces apart needs no second Python worker beside each one that encodes.
-    return pack(keep(checked, "pieces"))
+    with small_batches(spark):
+        kept = keep(checked, "pieces")
+    return pack(kept)
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
